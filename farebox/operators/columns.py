@@ -45,20 +45,26 @@ def normalize_nulls(df: DataFrame, columns: Iterable[str] | None = None, tokens:
     return df.select(*[null_if_token(q(c), tokens).alias(c) if c in names else q(c) for c in df.columns])
 
 
+def _parsed_or_fail(text: Column, parsed: Column, what: str) -> Column:
+    """``parsed``, failing the job where non-null ``text`` did not parse (whatever the ANSI setting)."""
+    return F.when(
+        text.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit(f"cannot parse {what}: '"), text, F.lit("'"))),
+    ).otherwise(parsed)
+
+
 def parse_number(text: Column, to: T.DataType) -> Column:
     """Parses number text, ignoring surrounding spaces and leading zeros.
 
-    Under ANSI mode (Spark's default) text that is not a number fails the job. Integral
-    targets accept ``9.0`` but fail on a fractional value such as ``9.5``.
+    Text that is not a number fails the job. Integral targets accept ``9.0`` but fail
+    on a fractional value such as ``9.5``.
     """
     trimmed = F.trim(text)
     if isinstance(to, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        as_double = trimmed.cast("double")
-        return F.when(
-            as_double != F.floor(as_double),
-            F.raise_error(F.concat(F.lit("not a whole number: "), trimmed)),
-        ).otherwise(as_double.cast(to))
-    return trimmed.cast(to)
+        as_double = _parsed_or_fail(text, trimmed.try_cast("double"), "number")
+        whole = F.when(as_double == F.floor(as_double), as_double.try_cast(to))
+        return _parsed_or_fail(text, whole, f"whole number of type {to.simpleString()}")
+    return _parsed_or_fail(text, trimmed.try_cast(to), f"number of type {to.simpleString()}")
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -66,7 +72,7 @@ def parse_timestamp(text: Column) -> Column:
 
     Surrounding spaces are ignored and microseconds kept. Unparseable text fails the job.
     """
-    return F.trim(text).cast("timestamp_ntz")
+    return _parsed_or_fail(text, F.trim(text).try_cast("timestamp_ntz"), "timestamp")
 
 
 def parse_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -90,14 +96,18 @@ def parse_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def type_text_columns(df: DataFrame, types: Mapping[str, T.DataType], tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Types an all-text frame: null tokens become null, then each column is parsed to ``types[c]``.
+    """Types the text columns of a frame: null tokens become null, then each is parsed to ``types[c]``.
 
-    Strings keep their text; numbers and timestamps ignore surrounding spaces. Columns
-    not in ``types`` stay text.
+    Strings keep their text; numbers and timestamps ignore surrounding spaces. Text
+    columns not in ``types`` stay text; columns that are not text pass unchanged.
     """
     tokens = list(tokens)
+    text_columns = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     out = []
     for c in df.columns:
+        if c not in text_columns:
+            out.append(q(c))
+            continue
         text = null_if_token(q(c), tokens)
         to = types.get(c, T.StringType())
         if isinstance(to, T.StringType):
