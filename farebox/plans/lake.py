@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from farebox.functions.dates import FILE_PERIOD_PATTERN, file_month, file_year
 from farebox.operators.schema import union_widened
 from farebox.plans.loads import copy_to_lake
-from farebox.sinks.files import write_lake
+from farebox.sinks.files import PERIOD_COLUMNS, read_lake, write_lake
 from farebox.sinks.tables import register_csv_table, register_parquet_table
-from farebox.sources.csv import csv_schema, scan_csv
+from farebox.sources.csv import scan_csv
 from farebox.sources.fetch import fetch_files
 
 DEFAULT_EXTERNAL_TABLE = "trips_data_all.external_yellow_tripdata"
@@ -98,7 +98,7 @@ def backfill(spark: SparkSession, manifest: DataFrame, lake_root: str) -> DataFr
         )
         path = write_lake(landed, root, dataset)
         periods = sorted({_period_key(n) for n in counted})
-        back = spark.read.parquet(path).where((F.col("src_year") * 100 + F.col("src_month")).isin(periods))
+        back = read_lake(spark, path).where((F.col("src_year") * 100 + F.col("src_month")).isin(periods))
         reports.append(
             back.groupBy("src_year", "src_month")
             .agg(F.count(F.lit(1)).alias("rows_written"))
@@ -127,7 +127,7 @@ def publish_external(
         "*", file_year(source_column).alias("src_year"), file_month(source_column).alias("src_month")
     )
     path = write_lake(landed, lake_root, dataset)
-    return register_parquet_table(spark, table, path)
+    return register_parquet_table(spark, table, path, landed.schema, PERIOD_COLUMNS)
 
 
 def publish_zones_external(spark: SparkSession, source: str, lake_root: str, table: str = DEFAULT_ZONES_TABLE) -> DataFrame:
@@ -138,5 +138,5 @@ def publish_zones_external(spark: SparkSession, source: str, lake_root: str, tab
     """
     copy = copy_to_lake(spark, source, lake_root, folder="raw/zones")
     folder = copy.rsplit("/", 1)[0]
-    schema = csv_schema(scan_csv(spark, folder, infer=True))
+    schema = scan_csv(spark, folder, infer=True).schema
     return register_csv_table(spark, table, folder, schema)

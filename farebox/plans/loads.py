@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from farebox.functions.dates import day_of, file_month, file_year
 from farebox.operators.columns import lowercase_columns, parse_timestamps, type_text_columns
 from farebox.operators.index import with_row_index
-from farebox.plans.zones import name_zones
+from farebox.plans.zones import NULL_TOKENS_SQL, name_zones
 from farebox.sinks.tables import (
     DEFAULT_BATCH_ROWS,
     CatalogTable,
@@ -155,9 +155,12 @@ def ingest_trips_and_zones(
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, rows)`` for tables read back; one global count each, 0 for an empty table."""
+    """``(table_name, rows)`` for tables read back; one global count each, 0 for an empty table.
+
+    ``table_name`` is the bare table name, without its database.
+    """
     counts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name.rsplit(".", 1)[-1]).alias("table_name"), "rows")
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
@@ -283,3 +286,43 @@ def curate_trips(trips: DataFrame, zones: DataFrame, target: Target | LakePath)
     skip row groups by their statistics.
     """
     overwrite_partitions(curated_trips(trips, zones).hint("rebalance", *PERIOD_COLUMNS), target, PERIOD_COLUMNS)
+
+
+# Reference queries in DuckDB SQL over the views ``yellow_trips`` and ``taxi_zones``.
+
+# Curated trips: every trip with its pickup date, file period and zone names and boroughs.
+CURATED_TRIPS_SQL = f"""
+WITH z AS (
+  SELECT CAST(LocationID AS BIGINT) AS id,
+         CASE WHEN Zone IN ({NULL_TOKENS_SQL}) THEN NULL ELSE Zone END AS zone,
+         CASE WHEN Borough IN ({NULL_TOKENS_SQL}) THEN NULL ELSE Borough END AS borough
+  FROM taxi_zones)
+SELECT y.*, CAST(y.tpep_pickup_datetime AS DATE) AS pickup_date,
+       CAST(regexp_extract(y.src_file, '_(\\d{{4}})-(\\d{{2}})\\.', 1) AS BIGINT) AS src_year,
+       CAST(regexp_extract(y.src_file, '_(\\d{{4}})-(\\d{{2}})\\.', 2) AS BIGINT) AS src_month,
+       pu.zone AS pickup_zone, pu.borough AS pickup_borough, drp.zone AS dropoff_zone, drp.borough AS dropoff_borough
+FROM yellow_trips y
+LEFT JOIN z pu ON y.PULocationID = pu.id
+LEFT JOIN z drp ON y.DOLocationID = drp.id
+"""
+
+# Every source month loaded into its partition: the trips with their file's year and month.
+TRIPS_BY_SOURCE_MONTH_SQL = """
+SELECT *, CAST(regexp_extract(src_file, '_(\\d{4})-(\\d{2})\\.', 1) AS BIGINT) AS src_year,
+          CAST(regexp_extract(src_file, '_(\\d{4})-(\\d{2})\\.', 2) AS BIGINT) AS src_month
+FROM yellow_trips
+"""
+
+# All trips appended once, then the rows of the first file (by name) appended again.
+APPENDED_TRIPS_SQL = """
+SELECT * FROM yellow_trips
+UNION ALL
+SELECT * FROM yellow_trips WHERE src_file = (SELECT min(src_file) FROM yellow_trips)
+"""
+
+# Rows per month table yellow_taxi_yyyy_MM.
+MONTH_TABLE_ROWS_SQL = """
+SELECT 'yellow_taxi_' || replace(regexp_extract(src_file, '_(\\d{4}-\\d{2})\\.', 1), '-', '_') AS table_name,
+       count(*) AS rows
+FROM yellow_trips GROUP BY 1
+"""

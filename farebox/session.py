@@ -34,3 +34,33 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def new_table_name(name: str) -> str:
     """A catalog table name that no other run uses."""
     return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "farebox") -> None:
+    """Makes ``package`` importable by the Python workers (the ``--py-files`` mechanism).
+
+    Jobs that run Python inside tasks call this first, so they also work where the
+    package is imported on the driver only. The package folder is zipped once per
+    application and added with ``SparkContext.addPyFile``; where the package is already
+    installed on the workers this is harmless.
+    """
+    import importlib
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = (sc.applicationId, package)
+    if key in _shipped:
+        return
+    module = importlib.import_module(package)
+    folder = os.path.dirname(os.path.abspath(module.__file__))
+    staging = tempfile.mkdtemp(prefix=f"{package}-pyfile-")
+    archive = shutil.make_archive(
+        os.path.join(staging, package), "zip", root_dir=os.path.dirname(folder), base_dir=os.path.basename(folder)
+    )
+    sc.addPyFile(archive)
+    _shipped.add(key)

@@ -57,6 +57,20 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> None:
     scan_csv(spark, src, infer=True).write.mode("overwrite").parquet(dst)
 
 
+PERIOD_COLUMNS = ("src_year", "src_month")
+
+
+def read_lake(spark: SparkSession, path: str, period_columns: Sequence[str] = PERIOD_COLUMNS) -> DataFrame:
+    """Reads a partitioned lake folder; period partition columns come back as ``bigint``.
+
+    Spark infers small partition values as ``int``; the lake writes them as ``bigint``.
+    """
+    df = spark.read.parquet(path)
+    return df.select(
+        *[F.col(f"`{c}`").cast("bigint").alias(c) if c in period_columns else F.col(f"`{c}`") for c in df.columns]
+    )
+
+
 def write_lake(
     df: DataFrame,
     root: str,

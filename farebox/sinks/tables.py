@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Rows per database insert batch (the JDBC ``batchsize``).
 DEFAULT_BATCH_ROWS = 100_000
@@ -117,7 +118,9 @@ def read_target(spark: SparkSession, target: Target) -> DataFrame:
     if isinstance(t, JdbcTable):
         return spark.read.format("jdbc").options(**t.options()).option("preferTimestampNTZ", "true").load()
     if isinstance(t, LakePath):
-        return spark.read.parquet(t.path)
+        from farebox.sinks.files import read_lake
+
+        return read_lake(spark, t.path)
     return spark.table(t.name)
 
 
@@ -155,17 +158,30 @@ def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[s
         spark.conf.set(key, previous)
 
 
-def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+def register_parquet_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: T.StructType | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Declares an unmanaged Parquet table over ``path`` without copying data.
 
-    Creates the database if missing, replaces an earlier definition of the same name
-    (dropping an unmanaged table leaves its files alone), and recovers the partitions
-    already on storage so the table returns every row right away.
+    Creates the database if missing and replaces an earlier definition of the same name
+    (dropping an unmanaged table leaves its files alone). With ``schema`` the columns,
+    partition columns included, get exactly those types. Partitions already on storage
+    are recovered, so the table returns every row right away.
     """
     _ensure_database(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if spark.table(name).columns and _is_partitioned(spark, name):
+    location = path.replace("'", "\\'")
+    if schema is None:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{location}'")
+    if _is_partitioned(spark, name):
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 

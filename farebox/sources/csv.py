@@ -44,8 +44,3 @@ def widen_integers(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
-
-
-def csv_schema(df: DataFrame) -> str:
-    """DDL string of a frame's schema, for declaring a CSV table of the same shape."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import month_range
+from farebox.session import ship_package
 
 FETCH_SCHEMA = "url string, path string, bytes bigint, status string, error string"
 COPY_CHUNK_BYTES = 8 * 1024 * 1024
@@ -126,6 +127,7 @@ def fetch_files(
     n = targets.count()
     if n == 0:
         return spark.createDataFrame([], FETCH_SCHEMA).drop("error")
+    ship_package(spark)
     spread = targets.repartition(max(1, min(n, max_parallel)))
     result = spread.mapInPandas(_fetch_batches, FETCH_SCHEMA).checkpoint(eager=True)
     if not allow_failures:
