@@ -18,6 +18,7 @@ task (after a lost executor) produce the same ids.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_SEGMENTS = 2_000_000
 
 
+def _scan_file_path(df: DataFrame):
+    try:
+        df.select(F.col("_metadata.file_path")).schema
+        return F.col("_metadata.file_path")
+    except AnalysisException:
+        return F.lit("")
+
+
 def with_row_index(
     df: DataFrame,
     name: str = "index",
@@ -34,11 +43,12 @@ def with_row_index(
 ) -> DataFrame:
     """Prepends ``name``: the row's 0-based position, files in path order, rows in file order.
 
-    ``df`` must come from a file scan, optionally filtered or projected, with no shuffle
-    in between. The source file is taken from ``file_column`` when given, else from the
-    scan's ``_metadata.file_path``. Filtered-out rows take no position.
+    ``df`` should come from a file scan, optionally filtered or projected, with no
+    shuffle in between. The source file is taken from ``file_column`` when given, else
+    from the scan's ``_metadata.file_path``; a frame that is not a file scan is indexed
+    in partition order. Filtered-out rows take no position.
     """
-    path = F.col(file_column) if file_column else F.col("_metadata.file_path")
+    path = F.col(file_column) if file_column else _scan_file_path(df)
     cols = [c for c in df.columns if c != file_column]
     tagged = df.select(
         *[F.col(f"`{c}`") for c in cols],

@@ -31,7 +31,7 @@ from farebox.sinks.tables import (
     replace_table,
     table_name,
 )
-from farebox.sources.csv import scan_csv
+from farebox.sources.csv import csv_header, scan_csv
 
 # Column types of the yellow-cab feed, used to type its comma-separated export.
 YELLOW_TYPES: dict[str, T.DataType] = {
@@ -110,7 +110,11 @@ def load_trips_from_csv(
 
 def zone_table(spark: SparkSession, source: str) -> DataFrame:
     """The zone lookup CSV as loaded: lowercased headers, ``index``, integer id, null tokens as null."""
-    text = lowercase_columns(scan_csv(spark, source))
+    text = scan_csv(spark, source)
+    header = csv_header(spark, source)
+    if len(header) == len(text.columns):
+        text = text.toDF(*header)
+    text = lowercase_columns(text)
     return type_text_columns(with_row_index(text), {"locationid": T.LongType()})
 
 

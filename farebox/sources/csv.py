@@ -44,3 +44,13 @@ def widen_integers(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The header names exactly as written (reads the first line only).
+
+    Spark renames duplicate headers while reading; callers that must notice duplicates
+    look here.
+    """
+    first = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).csv(path).first()
+    return [] if first is None else [("" if v is None else v) for v in first]
