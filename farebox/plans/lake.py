@@ -21,6 +21,7 @@ from farebox.plans.loads import copy_to_lake
 from farebox.sinks.files import PERIOD_COLUMNS, read_lake, write_lake
 from farebox.sinks.tables import register_csv_table, register_parquet_table
 from farebox.sources.csv import scan_csv
+from farebox.session import ship_package
 from farebox.sources.fetch import fetch_files
 
 DEFAULT_EXTERNAL_TABLE = "trips_data_all.external_yellow_tripdata"
@@ -33,6 +34,7 @@ def read_drifted_months(
     paths: Sequence[str],
     source_column: str = "src_file",
     file_column: str | None = None,
+    footers: dict[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Reads monthly Parquet files whose column types or column sets differ, losing no row.
 
@@ -41,12 +43,14 @@ def read_drifted_months(
     double); a column a file lacks is null for its rows. Fails only when some column's
     types cannot be widened. Rows without ``source_column`` get their file name there;
     with ``file_column`` every row also carries its file name in that column.
+    ``footers`` (from :func:`parquet_footers`) saves reading the footers again.
     """
     if not paths:
         raise ValueError("no files to read")
+    footers = footers or parquet_footers(spark, paths)
     groups: dict[str, list[str]] = {}
     for path in sorted(paths):
-        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+        groups.setdefault(footers[path][0], []).append(path)
     frames = []
     for group in groups.values():
         df = spark.read.parquet(*group)
@@ -59,6 +63,37 @@ def read_drifted_months(
     return union_widened(frames)
 
 
+def _footers(batches):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    from farebox.sources.fetch import filesystem_path
+
+    for batch in batches:
+        prints, rows = [], []
+        for path in batch["path"]:
+            fs, inner = filesystem_path(path)
+            with fs.open_input_file(inner) as f:
+                meta = pq.read_metadata(f)
+            prints.append("; ".join(f"{field.name}: {field.type}" for field in meta.schema.to_arrow_schema()))
+            rows.append(meta.num_rows)
+        yield pd.DataFrame({"path": batch["path"], "fingerprint": prints, "rows": rows})
+
+
+def parquet_footers(spark: SparkSession, paths: Sequence[str], max_parallel: int = 64) -> dict[str, tuple[str, int]]:
+    """``{path: (schema fingerprint, row count)}`` read from the Parquet footers by the executors.
+
+    One small job however many files there are; only the footers are read.
+    """
+    ship_package(spark)
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    tasks = max(1, min(len(paths), max_parallel, spark.sparkContext.defaultParallelism))
+    found = listing.repartition(tasks).mapInPandas(
+        _footers, "path string, fingerprint string, rows bigint"
+    ).collect()
+    return {r.path: (r.fingerprint, r.rows) for r in found}
+
+
 def _period_key(file_name: str) -> int:
     """``yyyyMM`` of a monthly file name."""
     found = re.search(FILE_PERIOD_PATTERN, file_name)
@@ -71,9 +106,12 @@ def backfill(spark: SparkSession, manifest: DataFrame, lake_root: str) -> DataFr
     """Lands every manifest file in the lake; ``(dataset, src_year, src_month, rows_written)``.
 
     1. Fetch every file (executors, once per run; a failed fetch fails the job naming it).
-    2. Per dataset, read its own files only, widening drifted types.
+    2. Read every footer in one job: schema and row count per file.
     3. Fail, naming the files, if any fetched month holds no rows (before any write).
-    4. One dynamic-overwrite write per dataset: only the landed months are replaced.
+    4. Per dataset, read its own files only, widening drifted types, and land them with
+       one dynamic-overwrite write: only the landed months are replaced. Each file
+       belongs to one month, so every task writes into a single partition and no
+       shuffle is needed.
     5. Report the rows now in each landed partition (partition-pruned read back).
     """
     root = lake_root.rstrip("/")
@@ -83,21 +121,21 @@ def backfill(spark: SparkSession, manifest: DataFrame, lake_root: str) -> DataFr
     )
     fetched = fetch_files(spark, keyed, root)
     files = fetched.join(keyed.select("url", "dataset", "file_name"), "url").select("dataset", "file_name", "path").collect()
+    footers = parquet_footers(spark, [r.path for r in files])
+    empty = sorted(r.file_name for r in files if footers[r.path][1] == 0)
+    if empty:
+        raise ValueError(f"month file(s) without rows: {', '.join(empty)}")
     reports = []
     for dataset in sorted({r.dataset for r in files}):
         mine = [r for r in files if r.dataset == dataset]
-        df = read_drifted_months(spark, [r.path for r in mine], file_column=FILE_COLUMN)
-        counted = {r[FILE_COLUMN]: r["n"] for r in df.groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("n")).collect()}
-        empty = sorted(r.file_name for r in mine if not counted.get(r.file_name))
-        if empty:
-            raise ValueError(f"{dataset}: month file(s) missing rows: {', '.join(empty)}")
+        df = read_drifted_months(spark, [r.path for r in mine], file_column=FILE_COLUMN, footers=footers)
         landed = df.select(
             *[F.col(f"`{c}`") for c in df.columns if c != FILE_COLUMN],
             file_year(F.col(FILE_COLUMN)).alias("src_year"),
             file_month(F.col(FILE_COLUMN)).alias("src_month"),
         )
         path = write_lake(landed, root, dataset)
-        periods = sorted({_period_key(n) for n in counted})
+        periods = sorted({_period_key(r.file_name) for r in mine})
         back = read_lake(spark, path).where((F.col("src_year") * 100 + F.col("src_month")).isin(periods))
         reports.append(
             back.groupBy("src_year", "src_month")
@@ -126,7 +164,7 @@ def publish_external(
     landed = feed.select(
         "*", file_year(source_column).alias("src_year"), file_month(source_column).alias("src_month")
     )
-    path = write_lake(landed, lake_root, dataset)
+    path = write_lake(landed, lake_root, dataset, rebalance=True)
     return register_parquet_table(spark, table, path, landed.schema, PERIOD_COLUMNS)
 
 

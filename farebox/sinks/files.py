@@ -75,19 +75,23 @@ def write_lake(
     df: DataFrame,
     root: str,
     dataset: str,
-    partition_by: Sequence[str] = ("src_year", "src_month"),
+    partition_by: Sequence[str] = PERIOD_COLUMNS,
+    rebalance: bool = False,
 ) -> str:
     """Lands ``df`` under ``<root>/raw/<dataset>/<partition>=...`` and returns that folder.
 
     Dynamic partition overwrite: a rerun replaces exactly the partitions present in
-    ``df`` and leaves every other month alone. Rows are rebalanced by partition first so
-    each task writes few files; adaptive execution splits a month that holds a large
-    share of the rows over several tasks instead of one.
+    ``df`` and leaves every other month alone. By default rows are written by the task
+    that read them: input read from monthly files puts each task in one partition, so
+    no shuffle is spent. With ``rebalance`` (input mixing many periods in every task)
+    rows are first rebalanced by partition so each task writes few files; adaptive
+    execution splits a period holding a large share of the rows over several tasks.
     """
     path = f"{root.rstrip('/')}/raw/{dataset}"
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -24,7 +24,8 @@ from farebox.session import ship_package
 
 FETCH_SCHEMA = "url string, path string, bytes bigint, status string, error string"
 COPY_CHUNK_BYTES = 8 * 1024 * 1024
-# At most this many files are fetched at once, whatever the manifest size.
+# At most this many files are fetched at once (and never more than the cluster's default
+# parallelism), whatever the manifest size.
 DEFAULT_MAX_PARALLEL_FETCHES = 64
 
 
@@ -73,18 +74,23 @@ def _open_source(url: str):
     scheme = urllib.parse.urlparse(url).scheme
     if scheme in ("http", "https", "ftp", "file"):
         return urllib.request.urlopen(url)
+    fs, path = filesystem_path(url)
+    return fs.open_input_stream(path)
+
+
+def filesystem_path(location: str):
+    """``(filesystem, path)`` for a URI or plain local path, through ``pyarrow.fs``."""
     import pyarrow.fs as pafs
 
-    fs, path = pafs.FileSystem.from_uri(url if scheme else "file://" + url)
-    return fs.open_input_stream(path)
+    scheme = urllib.parse.urlparse(location).scheme
+    if scheme == "file" and not location.startswith("file://"):
+        location = "file://" + location[len("file:"):]
+    return pafs.FileSystem.from_uri(location if scheme else "file://" + location)
 
 
 def _copy(url: str, dest: str) -> int:
     """Streams ``url`` to ``dest`` (any filesystem URI pyarrow knows) and returns the bytes written."""
-    import pyarrow.fs as pafs
-
-    scheme = urllib.parse.urlparse(dest).scheme
-    fs, path = pafs.FileSystem.from_uri(dest if scheme else "file://" + dest)
+    fs, path = filesystem_path(dest)
     parent = path.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
     partial = f"{path}.fetching-{uuid.uuid4().hex[:8]}"
@@ -128,7 +134,7 @@ def fetch_files(
     if n == 0:
         return spark.createDataFrame([], FETCH_SCHEMA).drop("error")
     ship_package(spark)
-    spread = targets.repartition(max(1, min(n, max_parallel)))
+    spread = targets.repartition(max(1, min(n, max_parallel, spark.sparkContext.defaultParallelism)))
     result = spread.mapInPandas(_fetch_batches, FETCH_SCHEMA).checkpoint(eager=True)
     if not allow_failures:
         failed = result.where(F.col("status") != "ok").select("url", "error").limit(20).collect()
