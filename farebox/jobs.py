@@ -10,10 +10,17 @@ the session's shared work folder (see :mod:`farebox.session`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.plans import feeds as _feeds
+from farebox.plans import lake as _lake
+from farebox.plans import loads as _loads
 from farebox.plans import quality as _quality
 from farebox.plans import trips as _trips
+from farebox.session import new_table_name, new_work_path
+from farebox.sinks.files import parquet_to_csv as _parquet_to_csv
+from farebox.sinks.tables import CatalogTable, LakePath, create_empty_table, read_target
+from farebox.sources.csv import scan_csv
 from farebox.sources.tables import read_table
 
 
@@ -141,67 +148,46 @@ YELLOW_COLUMNS = _quality.YELLOW_COLUMNS
 
 def load_trips(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Full refresh of a trip table from the yellow trip Parquet files, with a gapless ``index``."""
-    from farebox.plans.loads import load_trips as _load
-    from farebox.session import new_table_name, new_work_path
-    from farebox.sinks.tables import CatalogTable
-
     target = target or CatalogTable(new_table_name("yellow_taxi_trips"), new_work_path(spark, "yellow_taxi_trips"))
-    return _load(spark, f"{tables_dir.rstrip('/')}/yellow_trips.parquet", target)
+    return _loads.load_trips(spark, f"{tables_dir.rstrip('/')}/yellow_trips.parquet", target)
 
 
 def append_trips(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Creates an empty trip table, appends every monthly file, then the first file once more."""
-    from farebox.plans.loads import append_trips as _append
-    from farebox.session import new_table_name, new_work_path
-    from farebox.sinks.tables import CatalogTable, create_empty_table, read_target
-    from pyspark.sql import functions as F
-
     feed = _yellow(spark, tables_dir)
     target = target or CatalogTable(new_table_name("yellow_trips_appended"), new_work_path(spark, "appended"))
     create_empty_table(feed, target)
-    _append(feed, target)
+    _loads.append_trips(feed, target)
     first = feed.agg(F.min("src_file")).first()[0]
-    _append(feed.where(F.col("src_file") == F.lit(first)), target)
+    _loads.append_trips(feed.where(F.col("src_file") == F.lit(first)), target)
     return read_target(spark, target)
 
 
 def load_month(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Loads every source month of the yellow feed one at a time into a partitioned table,
     then reloads the first month; the table read back holds each month exactly once."""
-    from farebox.plans.loads import load_month as _load_month
-    from farebox.plans.loads import month_periods
-    from farebox.session import new_work_path
-    from farebox.sinks.tables import LakePath, read_target
-
     feed = _yellow(spark, tables_dir)
     target = target or LakePath(new_work_path(spark, "yellow_by_month"))
-    periods = month_periods(feed)
+    periods = _loads.month_periods(feed)
     for period in periods:
-        _load_month(feed, target, period)
+        _loads.load_month(feed, target, period)
     if periods:
-        _load_month(feed, target, periods[0])
+        _loads.load_month(feed, target, periods[0])
     return read_target(spark, target).select(*YELLOW_COLUMNS, "src_year", "src_month")
 
 
 def load_month_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """One table ``yellow_taxi_yyyy_MM`` per source month; ``(table_name, rows)``."""
-    from farebox.plans.loads import load_month_tables as _tables
-    from farebox.session import new_table_name, new_work_path
-
     if database is None:
         database = new_table_name("farebox_months")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{new_work_path(spark, database)}'")
-    return _tables(_yellow(spark, tables_dir), database)
+    return _loads.load_month_tables(_yellow(spark, tables_dir), database)
 
 
 def curate_trips(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Writes the curated trip table (dates, periods, zone names and boroughs) and reads it back."""
-    from farebox.plans.loads import curate_trips as _curate
-    from farebox.session import new_work_path
-    from farebox.sinks.tables import LakePath, read_target
-
     target = target or LakePath(new_work_path(spark, "curated_trips"))
-    _curate(_yellow(spark, tables_dir), _zones(spark, tables_dir), target)
+    _loads.curate_trips(_yellow(spark, tables_dir), _zones(spark, tables_dir), target)
     return read_target(spark, target).select(
         *YELLOW_COLUMNS, "pickup_date", "src_year", "src_month",
         "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough",
@@ -210,24 +196,16 @@ def curate_trips(spark: SparkSession, tables_dir: str, target=None) -> DataFrame
 
 def parquet_to_csv(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
     """Rewrites the yellow trip Parquet as CSV and reads it back with the source schema."""
-    from farebox.session import new_work_path
-    from farebox.sinks.files import parquet_to_csv as _to_csv
-    from farebox.sources.csv import scan_csv
-
     src = f"{tables_dir.rstrip('/')}/yellow_trips.parquet"
     dst = dst or new_work_path(spark, "yellow_trips_csv")
-    _to_csv(spark, src, dst)
+    _parquet_to_csv(spark, src, dst)
     return scan_csv(spark, dst, schema=spark.read.parquet(src).schema)
 
 
 def publish_external(spark: SparkSession, tables_dir: str, lake_root: str | None = None,
                      table: str | None = None) -> DataFrame:
     """Lands the yellow feed in the lake and reads it back through an external table."""
-    from farebox.plans.lake import DEFAULT_EXTERNAL_TABLE
-    from farebox.plans.lake import publish_external as _publish
-    from farebox.session import new_work_path
-
     lake_root = lake_root or new_work_path(spark, "lake")
-    return _publish(spark, _yellow(spark, tables_dir), lake_root, table or DEFAULT_EXTERNAL_TABLE).select(
+    return _lake.publish_external(spark, _yellow(spark, tables_dir), lake_root, table or _lake.DEFAULT_EXTERNAL_TABLE).select(
         *YELLOW_COLUMNS, "src_year", "src_month"
     )

@@ -163,7 +163,7 @@ def feed_coverage(
     present = reduce(
         DataFrame.unionByName,
         [df.select(_dataset(spec), file_period("src_file").alias("period")) for spec, df in feeds.items()],
-    ).groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
+    ).where(F.col("period").isNotNull()).groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
     names = spark.createDataFrame([(spec.dataset,) for spec in feeds], "dataset string")
     expected = names.select("dataset", F.explode(month_range(start, end)).alias("period"), F.lit(True).alias("expected"))
     return (

@@ -8,6 +8,7 @@ and row counts. A job validates what it can before it touches the target.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,24 +240,32 @@ def load_month_tables(
     periods: Sequence[str] | None = None,
     file_prefix: str = "yellow_tripdata",
     table_prefix: str = "yellow_taxi",
+    max_concurrent: int = 4,
 ) -> DataFrame:
     """Loads each month into its own table ``<table_prefix>_<yyyy_MM>``; ``(table_name, rows)``.
 
     ``database`` is a catalog database or a JDBC connection. Each table holds its
     month's rows as :func:`load_trips` writes them, ``index`` restarting at 0. Rerunning
-    a month replaces only that month's table.
+    a month replaces only that month's table. Months are independent writes, so up to
+    ``max_concurrent`` of them run at once (Spark schedules jobs from several driver
+    threads side by side); each month reads only its own file's rows.
     """
     spark = feed.sparkSession
-    counts: dict[str, DataFrame] = {}
-    for period in periods if periods is not None else month_periods(feed):
+    timestamps = [c for c in YELLOW_TIMESTAMPS if c in feed.columns]
+
+    def load(period: str) -> tuple[str, Target]:
         rows = feed.where(F.col("src_file") == F.lit(month_file_name(period, file_prefix)))
         name = f"{table_prefix}_{period.replace('-', '_')}"
         target: Target = database.named(name) if isinstance(database, JdbcTable) else CatalogTable(f"{database}.{name}")
-        replace_table(parse_timestamps(with_row_index(rows), [c for c in YELLOW_TIMESTAMPS if c in feed.columns]), target)
-        counts[name] = read_target(spark, target)
-    if not counts:
+        replace_table(parse_timestamps(with_row_index(rows), timestamps), target)
+        return name, target
+
+    months = list(periods) if periods is not None else month_periods(feed)
+    if not months:
         return spark.createDataFrame([], "table_name string, rows bigint")
-    return table_counts(counts)
+    with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
+        written = list(pool.map(load, months))
+    return table_counts({name: read_target(spark, target) for name, target in written})
 
 
 # ---------------------------------------------------------------- curated table

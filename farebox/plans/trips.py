@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import day_of, day_range, year_month_of
@@ -102,12 +102,15 @@ FROM yellow_trips GROUP BY 1
 def largest_tip_day(trips: DataFrame, ts: str = PICKUP, tip: str = TIP) -> DataFrame:
     """``(pickup_date, max_tip)`` for the day or days holding the table's largest tip.
 
-    One scan: the per-day maxima are a small aggregate, and the overall maximum is the
-    largest of them, so the days are those whose maximum equals it.
+    One scan: the per-day maxima are a small aggregate (one row per calendar day), and
+    the overall maximum is the largest of them, taken over that small table with a
+    window, so the days are those whose maximum equals it.
     """
     daily = daily_max_tip(trips, ts, tip)
-    top = daily.agg(F.max("max_tip").alias("_top"))
-    return daily.join(F.broadcast(top), F.col("max_tip") == F.col("_top"), "inner").select("pickup_date", "max_tip")
+    top = F.max("max_tip").over(Window.partitionBy())
+    return daily.select("pickup_date", "max_tip", top.alias("_top")).where(
+        F.col("max_tip") == F.col("_top")
+    ).select("pickup_date", "max_tip")
 
 
 LARGEST_TIP_DAY_SQL = f"""

@@ -52,7 +52,7 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> None:
 
     Any other suffix is refused before anything is read or written.
     """
-    if not src.rstrip("/").lower().endswith(".csv"):
+    if not src.rstrip("/").endswith(".csv"):
         raise ValueError(f"can only convert CSV sources (a .csv name), got {src!r}")
     scan_csv(spark, src, infer=True).write.mode("overwrite").parquet(dst)
 
