@@ -268,9 +268,10 @@ GROUP BY 1
 def top_route_labeled(trips: DataFrame, zones: DataFrame, total: str = TOTAL) -> DataFrame:
     """The route label (missing names as ``Unknown``) with the largest mean total.
 
-    A null mean never wins; equal means go to the smallest label in code-point order.
+    A null mean never wins (empty if every mean is null); equal means go to the
+    smallest label in code-point order.
     """
-    means = route_fares(trips, zones, total).select("from_to", "avg_fare")
+    means = route_fares(trips, zones, total).select("from_to", "avg_fare").where(F.col("avg_fare").isNotNull())
     return top_k(means, "avg_fare", ["from_to"], 1)
 
 

@@ -106,6 +106,11 @@ def test_top_route_labeled_shows_unknown_and_skips_null_means(edge):
     assert [tuple(r) for r in trips.top_route_labeled(t, z).collect()] == [("Alphabet City / Unknown", 300.0)]
 
 
+def test_top_route_labeled_is_empty_when_every_mean_is_null(edge):
+    t, z = edge
+    assert trips.top_route_labeled(t.where("total_amount IS NULL"), z).count() == 0
+
+
 def test_route_fares_counts(edge):
     t, z = edge
     got = {r.from_to: (r.trips, r.fared, r.avg_fare) for r in trips.route_fares(t, z).collect()}
