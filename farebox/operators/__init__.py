@@ -17,6 +17,7 @@ from farebox.operators.columns import (
     project,
     type_text_columns,
 )
+from farebox.operators.filters import filter_day, filter_equals
 from farebox.operators.index import with_row_index
 from farebox.operators.joins import bounded_broadcast, is_small, lookup_join, nan_as_null, rows_at_max
 from farebox.operators.schema import union_widened, widen_type
@@ -28,6 +29,8 @@ __all__ = [
     "count_by_keys",
     "count_rows",
     "daily_max",
+    "filter_day",
+    "filter_equals",
     "is_small",
     "lookup_join",
     "lowercase_columns",

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from farebox.functions.dates import day_of, file_month, file_year
 from farebox.operators.columns import lowercase_columns, parse_timestamps, type_text_columns
 from farebox.operators.index import with_row_index
-from farebox.plans.zones import NULL_TOKENS_SQL, name_zones
+from farebox.plans.zones import NULL_TOKENS_SQL, enrich_zones
 from farebox.sinks.tables import (
     DEFAULT_BATCH_ROWS,
     CatalogTable,
@@ -282,7 +282,7 @@ def curated_trips(trips: DataFrame, zones: DataFrame, ts: str = "tpep_pickup_dat
         file_year("src_file").alias("src_year"),
         file_month("src_file").alias("src_month"),
     )
-    named = name_zones(dated, zones, with_borough=True)
+    named = enrich_zones(dated, zones, with_borough=True)
     return named.select(
         *trips.columns, "pickup_date", "src_year", "src_month",
         "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough",
@@ -295,10 +295,12 @@ def curate_trips(trips: DataFrame, zones: DataFrame, target: Target | LakePath)
     Only the periods present in ``trips`` are rewritten; other periods stay as they are.
     Rows are rebalanced by period before writing, so each task writes few files, and
     adaptive execution splits a period holding a large share of the rows over many tasks.
-    Queries filtering on ``pickup_date`` (a ``date``, unlike the zone-less timestamp)
-    skip row groups by their statistics.
+    Each task sorts its rows by ``pickup_date`` (no shuffle) before writing, so a query
+    filtering on ``pickup_date`` skips row groups by their statistics; a pushed filter
+    on the zone-less pickup timestamp does not skip Parquet data.
     """
-    overwrite_partitions(curated_trips(trips, zones).hint("rebalance", *PERIOD_COLUMNS), target, PERIOD_COLUMNS)
+    curated = curated_trips(trips, zones).hint("rebalance", *PERIOD_COLUMNS).sortWithinPartitions("pickup_date")
+    overwrite_partitions(curated, target, PERIOD_COLUMNS)
 
 
 # Reference queries in DuckDB SQL over the views ``yellow_trips`` and ``taxi_zones``.

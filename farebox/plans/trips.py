@@ -16,11 +16,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import day_of, day_range, year_month_of
+from farebox.functions.dates import day_of, year_month_of
 from farebox.functions.text import route_label
 from farebox.operators.aggregates import order_by_metric, top_k
+from farebox.operators.filters import filter_day
 from farebox.operators.joins import is_small, nan_as_null, rows_at_max
-from farebox.plans.zones import MAX_ZONE_ROWS, ZONE_NAMES_SQL, name_zones, zone_names
+from farebox.plans.zones import MAX_ZONE_ROWS, ZONE_NAMES_SQL, enrich_zones, zone_names
 
 PICKUP = "tpep_pickup_datetime"
 TIP = "tip_amount"
@@ -38,7 +39,7 @@ DEFAULT_ORIGIN_DAY = "2021-01-14"
 
 def trips_on_day(trips: DataFrame, day: str | _dt.date = DEFAULT_DAY, ts: str = PICKUP) -> DataFrame:
     """``trip_count``: trips whose pickup lies in ``[day 00:00, day+1 00:00)``; one row, 0 if none."""
-    return trips.where(day_range(ts, day)).agg(F.count(F.lit(1)).alias("trip_count"))
+    return filter_day(trips, ts, day).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
 TRIPS_ON_DAY_SQL = f"""
@@ -143,9 +144,9 @@ def popular_destinations(
     origin_ids = _zone_ids_named(zones, origin)
     if is_small(origin_ids, MAX_ZONE_ROWS):
         origin_ids = F.broadcast(origin_ids)
-    picked = trips.where(day_range(ts, day)).join(origin_ids, F.col(PU) == F.col("_origin_id"), "left_semi")
+    picked = filter_day(trips, ts, day).join(origin_ids, F.col(PU) == F.col("_origin_id"), "left_semi")
     by_id = picked.groupBy(DO).agg(F.count(F.lit(1)).alias("_n"))
-    named = name_zones(by_id, zones, pickup_id=None, dropoff_id=DO)
+    named = enrich_zones(by_id, zones, pickup_id=None, dropoff_id=DO)
     counts = named.groupBy("dropoff_zone").agg(F.sum("_n").alias("trip_count"))
     return order_by_metric(counts, "trip_count", nulls_first=False)
 
@@ -190,7 +191,7 @@ def destination_counts(trips: DataFrame, zones: DataFrame, ts: str = PICKUP) ->
     Any popular-destination ranking is a filter of this table on one pickup name and day.
     """
     by_ids = trips.groupBy(day_of(ts).alias("pickup_date"), PU, DO).agg(F.count(F.lit(1)).alias("_n"))
-    named = name_zones(by_ids, zones)
+    named = enrich_zones(by_ids, zones)
     return named.groupBy("pickup_date", "pickup_zone", "dropoff_zone").agg(F.sum("_n").alias("trip_count"))
 
 
@@ -215,7 +216,7 @@ def _route_totals(trips: DataFrame, zones: DataFrame, total: str, missing: str |
         F.count(F.col(total)).alias("_fared"),
         F.sum(F.col(total)).alias("_sum"),
     )
-    named = name_zones(by_ids, zones)
+    named = enrich_zones(by_ids, zones)
     return named.groupBy(route_label("pickup_zone", "dropoff_zone", missing).alias("from_to")).agg(
         F.sum("_trips").alias("trips"),
         F.sum("_fared").alias("fared"),

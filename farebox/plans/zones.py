@@ -44,7 +44,7 @@ def _side(names: DataFrame, prefix: str, with_borough: bool) -> DataFrame:
     return names.select(*cols)
 
 
-def name_zones(
+def enrich_zones(
     df: DataFrame,
     zones: DataFrame,
     pickup_id: str | None = "PULocationID",

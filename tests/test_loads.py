@@ -251,3 +251,31 @@ def test_load_trips_job_index_is_file_position(spark):
         F.col("_metadata.row_index").alias("index"), "*"
     )
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_scan_table_reads_catalog_tables(spark, work_dir):
+    from farebox.sources.catalog import scan_table
+
+    target = CatalogTable(new_table_name("scanned"), os.path.join(work_dir, "table"))
+    spark.createDataFrame([(1, "a")], "k long, v string").write.option("path", target.path).saveAsTable(target.name)
+    assert [tuple(r) for r in scan_table(spark, target).collect()] == [(1, "a")]
+    assert [tuple(r) for r in scan_table(spark, target.name).collect()] == [(1, "a")]
+
+
+def test_command_line_loader_into_the_catalog(spark, work_dir, capsys):
+    from farebox import cli
+
+    trips = os.path.join(work_dir, "trips.parquet")
+    spark.createDataFrame([_trip("2019-01", 3, 10.0)], SCHEMA).write.parquet(trips)
+    zones = os.path.join(work_dir, "zones.csv")
+    with open(zones, "w", encoding="utf-8") as f:
+        f.write(ZONES_CSV)
+    database = new_table_name("cli_db")
+    cli.main(["--trips", trips, "--zones", zones, "--database", database])
+    out = sorted(capsys.readouterr().out.split("\n"))
+    assert [line for line in out if line] == ["yellow_taxi_trips 1", "zones 5"]
+    assert spark.table(f"{database}.yellow_taxi_trips").columns[0] == "index"
+    args = cli.parse_args(["--trips", trips, "--zones", zones, "--jdbc-url", "jdbc:postgresql://h/db", "--user", "u"])
+    trips_target, zones_target = cli.targets(args)
+    assert (trips_target.table, zones_target.table, trips_target.properties["batchsize"]) == (
+        "yellow_taxi_trips", "zones", "100000")

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from farebox.functions import NULL_TOKENS, file_month, file_period, file_year, null_if_token, route_label
 from farebox.operators import (
     bounded_broadcast,
+    filter_day,
+    filter_equals,
     lowercase_columns,
     type_text_columns,
     union_widened,
@@ -146,3 +148,19 @@ def test_bounded_broadcast_checks_size(spark):
         assert "BroadcastHashJoin" not in _plan(spark.range(100).join(bounded_broadcast(big, 100), "id"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_filter_day_and_filter_equals(spark):
+    rows = [(dt.datetime(2021, 1, 14, 0, 0), "A"), (dt.datetime(2021, 1, 14, 23, 59, 59), "a"),
+            (dt.datetime(2021, 1, 15, 0, 0), "A"), (None, "A")]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, zone string")
+    assert filter_day(df, "ts", "2021-01-14").count() == 2
+    assert filter_equals(filter_day(df, "ts", "2021-01-14"), zone="A").count() == 1
+    assert filter_equals(df).count() == 4
+
+
+def test_filter_day_reaches_the_parquet_scan(spark, work_dir):
+    path = os.path.join(work_dir, "t.parquet")
+    spark.createDataFrame([(dt.datetime(2021, 1, 14, 1),)], "ts timestamp_ntz").write.parquet(path)
+    plan = _plan(filter_day(spark.read.parquet(path), "ts", "2021-01-14"))
+    assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
