@@ -97,6 +97,10 @@ def destination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trips.destination_counts(_yellow(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _trips.trips_by_hour(_yellow(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- feeds and quality
 
 
@@ -121,6 +125,14 @@ def feed_coverage(
     return _feeds.feed_coverage(spark, _all_feeds(spark, tables_dir), start, end)
 
 
+def dropoff_before_pickup_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.dropoff_before_pickup_by_file(_all_feeds(spark, tables_dir))
+
+
+def negative_amounts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.negative_amounts_by_file(_all_feeds(spark, tables_dir))
+
+
 def duplicate_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.duplicate_rows_by_file(_yellow(spark, tables_dir))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,3 +136,77 @@ FROM ({ZONE_NAMES_SQL}) z
 WHERE zone IS NOT NULL
 GROUP BY zone HAVING count(*) >= 2
 """
+
+
+def dropoff_before_pickup_by_file(feeds: dict) -> DataFrame:
+    """``(dataset, src_file, rows, missing_dropoff, dropoff_before_pickup)`` per monthly file.
+
+    Meters sometimes report no drop-off, or one earlier than the pickup; such trips
+    have no usable duration. One aggregate per file, partial per task.
+    """
+    parts = []
+    for spec, df in feeds.items():
+        pickup, dropoff = F.col(spec.pickup), F.col(spec.dropoff)
+        parts.append(
+            df.select(
+                F.lit(spec.dataset).alias("dataset"),
+                F.col("src_file"),
+                F.when(dropoff.isNull(), 1).otherwise(0).alias("_missing"),
+                F.when(dropoff < pickup, 1).otherwise(0).alias("_before"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts).groupBy("dataset", "src_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_missing").cast("bigint").alias("missing_dropoff"),
+        F.sum("_before").cast("bigint").alias("dropoff_before_pickup"),
+    )
+
+
+DROPOFF_BEFORE_PICKUP_BY_FILE_SQL = """
+SELECT dataset, src_file, count(*) AS rows,
+       count(*) FILTER (WHERE dropoff IS NULL) AS missing_dropoff,
+       count(*) FILTER (WHERE dropoff < pickup) AS dropoff_before_pickup
+FROM (SELECT 'yellow' AS dataset, src_file, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff
+      FROM yellow_trips
+      UNION ALL SELECT 'green', src_file, lpep_pickup_datetime, lpep_dropoff_datetime FROM green_trips
+      UNION ALL SELECT 'fhv', src_file, pickup_datetime, dropOff_datetime FROM fhv_trips) t
+GROUP BY 1, 2
+"""
+
+
+def negative_amounts_by_file(feeds: dict) -> DataFrame:
+    """``(dataset, src_file, rows, negative_rows, negative_total)`` per monthly file of the cab feeds.
+
+    Refunds and corrections arrive as rows with a negative ``total_amount``;
+    ``negative_total`` is their sum (null when a file has none). Feeds without
+    amounts are skipped.
+    """
+    parts = []
+    for spec, df in feeds.items():
+        if spec.total is None:
+            continue
+        total = F.col(spec.total)
+        negative = total < 0
+        parts.append(
+            df.select(
+                F.lit(spec.dataset).alias("dataset"),
+                F.col("src_file"),
+                F.when(negative, 1).otherwise(0).alias("_neg"),
+                F.when(negative, total).alias("_neg_amount"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts).groupBy("dataset", "src_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_neg").cast("bigint").alias("negative_rows"),
+        F.sum("_neg_amount").alias("negative_total"),
+    )
+
+
+NEGATIVE_AMOUNTS_BY_FILE_SQL = """
+SELECT dataset, src_file, count(*) AS rows,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_rows,
+       sum(total_amount) FILTER (WHERE total_amount < 0) AS negative_total
+FROM (SELECT 'yellow' AS dataset, src_file, total_amount FROM yellow_trips
+      UNION ALL SELECT 'green', src_file, total_amount FROM green_trips) t
+GROUP BY 1, 2
+"""

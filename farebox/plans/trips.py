@@ -74,6 +74,22 @@ FROM yellow_trips GROUP BY 1, 2
 """
 
 
+def trips_by_hour(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
+    """``(weekday, hour, trip_count)``: trips per ISO weekday (1 Monday .. 7 Sunday) and pickup
+    hour (0-23), where demand peaks. Null pickups form one row with both null."""
+    when = F.col(ts)
+    return trips.groupBy(
+        (F.weekday(when) + 1).cast("bigint").alias("weekday"),
+        F.hour(when).cast("bigint").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("trip_count"))
+
+
+TRIPS_BY_HOUR_SQL = f"""
+SELECT isodow({PICKUP}) AS weekday, extract(hour FROM {PICKUP}) AS hour, count(*) AS trip_count
+FROM yellow_trips GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- tips
 
 

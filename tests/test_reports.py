@@ -149,6 +149,13 @@ def test_destination_counts_contains_popular_destinations(edge):
     assert counts.agg({"trip_count": "sum"}).first()[0] == len(EDGE_TRIPS)
 
 
+def test_trips_by_hour_uses_iso_weekdays(edge):
+    t, _ = edge
+    got = {(r.weekday, r.hour): r.trip_count for r in trips.trips_by_hour(t).collect()}
+    # 2021-01-14 was a Thursday (4), 2021-01-15 a Friday, 2020-12-31 a Thursday.
+    assert got[(4, 0)] == 1 and got[(5, 0)] == 1 and got[(4, 23)] == 2 and got[(None, None)] == 1
+
+
 def test_unmatched_zone_ids_and_collisions(edge):
     t, z = edge
     got = sorted((tuple(r) for r in quality.unmatched_zone_ids(t, z).collect()), key=str)
@@ -178,6 +185,9 @@ REPORTS = {
     "null_profile": quality.NULL_PROFILE_SQL,
     "unmatched_zone_ids": quality.UNMATCHED_ZONE_IDS_SQL,
     "zone_name_collisions": quality.ZONE_NAME_COLLISIONS_SQL,
+    "trips_by_hour": trips.TRIPS_BY_HOUR_SQL,
+    "dropoff_before_pickup_by_file": quality.DROPOFF_BEFORE_PICKUP_BY_FILE_SQL,
+    "negative_amounts_by_file": quality.NEGATIVE_AMOUNTS_BY_FILE_SQL,
 }
 
 
