@@ -43,14 +43,17 @@ def ship_package(spark: SparkSession, package: str = "farebox") -> None:
     """Makes ``package`` importable by the Python workers (the ``--py-files`` mechanism).
 
     Jobs that run Python inside tasks call this first, so they also work where the
-    package is imported on the driver only. The package folder is zipped once per
-    application and added with ``SparkContext.addPyFile``; where the package is already
-    installed on the workers this is harmless.
+    package is imported on the driver only. The package folder is zipped in memory once
+    per application, written to the shared folder and added with
+    ``SparkContext.addPyFile``; where the package is already installed on the workers
+    this is harmless.
     """
     import importlib
+    import io
     import os
-    import shutil
-    import tempfile
+    import zipfile
+
+    from farebox.sources.fetch import filesystem_path
 
     sc = spark.sparkContext
     key = (sc.applicationId, package)
@@ -58,9 +61,19 @@ def ship_package(spark: SparkSession, package: str = "farebox") -> None:
         return
     module = importlib.import_module(package)
     folder = os.path.dirname(os.path.abspath(module.__file__))
-    staging = tempfile.mkdtemp(prefix=f"{package}-pyfile-")
-    archive = shutil.make_archive(
-        os.path.join(staging, package), "zip", root_dir=os.path.dirname(folder), base_dir=os.path.basename(folder)
-    )
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, dirs, files in os.walk(folder):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".pyc"):
+                    continue
+                path = os.path.join(root, name)
+                archive.write(path, os.path.relpath(path, os.path.dirname(folder)))
+    target = f"{new_work_path(spark, 'pyfiles')}/{package}.zip"
+    fs, inner = filesystem_path(target)
+    fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(inner) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
     _shipped.add(key)
