@@ -21,8 +21,8 @@ from farebox.plans.loads import copy_to_lake
 from farebox.sinks.files import PERIOD_COLUMNS, read_lake, write_lake
 from farebox.sinks.tables import register_csv_table, register_parquet_table
 from farebox.sources.csv import scan_csv
-from farebox.session import ship_package
 from farebox.sources.fetch import fetch_files
+from farebox.sources.footers import parquet_footers
 
 DEFAULT_EXTERNAL_TABLE = "trips_data_all.external_yellow_tripdata"
 DEFAULT_ZONES_TABLE = "trips_data_all.zones"
@@ -43,7 +43,7 @@ def read_drifted_months(
     double); a column a file lacks is null for its rows. Fails only when some column's
     types cannot be widened. Rows without ``source_column`` get their file name there;
     with ``file_column`` every row also carries its file name in that column.
-    ``footers`` (from :func:`parquet_footers`) saves reading the footers again.
+    ``footers`` (from :func:`~farebox.sources.footers.parquet_footers`) saves reading the footers again.
     """
     if not paths:
         raise ValueError("no files to read")
@@ -63,37 +63,6 @@ def read_drifted_months(
     return union_widened(frames)
 
 
-def _footers(batches):
-    import pandas as pd
-    import pyarrow.parquet as pq
-
-    from farebox.sources.fetch import filesystem_path
-
-    for batch in batches:
-        prints, rows = [], []
-        for path in batch["path"]:
-            fs, inner = filesystem_path(path)
-            with fs.open_input_file(inner) as f:
-                meta = pq.read_metadata(f)
-            prints.append("; ".join(f"{field.name}: {field.type}" for field in meta.schema.to_arrow_schema()))
-            rows.append(meta.num_rows)
-        yield pd.DataFrame({"path": batch["path"], "fingerprint": prints, "rows": rows})
-
-
-def parquet_footers(spark: SparkSession, paths: Sequence[str], max_parallel: int = 64) -> dict[str, tuple[str, int]]:
-    """``{path: (schema fingerprint, row count)}`` read from the Parquet footers by the executors.
-
-    One small job however many files there are; only the footers are read.
-    """
-    ship_package(spark)
-    listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    tasks = max(1, min(len(paths), max_parallel, spark.sparkContext.defaultParallelism))
-    found = listing.repartition(tasks).mapInPandas(
-        _footers, "path string, fingerprint string, rows bigint"
-    ).collect()
-    return {r.path: (r.fingerprint, r.rows) for r in found}
-
-
 def _period_key(file_name: str) -> int:
     """``yyyyMM`` of a monthly file name."""
     found = re.search(FILE_PERIOD_PATTERN, file_name)

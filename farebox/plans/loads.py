@@ -33,6 +33,7 @@ from farebox.sinks.tables import (
     table_name,
 )
 from farebox.sources.csv import csv_header, scan_csv
+from farebox.sources.footers import parquet_footers
 
 # Column types of the yellow-cab feed, used to type its comma-separated export.
 YELLOW_TYPES: dict[str, T.DataType] = {
@@ -71,6 +72,8 @@ def indexed_trips(spark: SparkSession, sources: str | Sequence[str],
                   timestamp_columns: Sequence[str] = YELLOW_TIMESTAMPS) -> DataFrame:
     """Parquet trip files with a leading gapless ``index`` and zone-less timestamps."""
     df = spark.read.parquet(*_paths(sources))
+    # Every footer must be readable before anything is written (a plan reads only one).
+    parquet_footers(spark, df.inputFiles())
     present = [c for c in timestamp_columns if c in df.columns]
     return parse_timestamps(with_row_index(df), present)
 
@@ -80,8 +83,9 @@ def load_trips(spark: SparkSession, sources: str | Sequence[str], target: Target
     """Full refresh of a trip table from Parquet files; returns the table read back.
 
     Columns: ``index`` (0-based position, files in path order, rows in file order,
-    no gaps), then every source column unchanged. A missing or unreadable source fails
-    while the plan is built, before the target is touched. A rerun replaces the table.
+    no gaps), then every source column unchanged. A missing source, or a file whose
+    footer cannot be read, fails before the target is touched (every footer is read
+    first, by the executors). A rerun replaces the table.
     """
     replace_table(indexed_trips(spark, sources, timestamp_columns), target)
     return read_target(spark, target)

@@ -9,17 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
+from helpers import data_dir
 from pyspark.sql import SparkSession
 
-TABLES = ("yellow_trips", "green_trips", "fhv_trips", "yellow_trips_text", "taxi_zones")
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
@@ -45,12 +38,3 @@ def work_dir() -> str:
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -4,9 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = ("yellow_trips", "green_trips", "fhv_trips", "yellow_trips_text", "taxi_zones")
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None:

@@ -8,8 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir, duck_for
-from helpers import rows_of, sql_rows
+from helpers import data_dir, duck_for, rows_of, sql_rows
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -279,3 +278,18 @@ def test_command_line_loader_into_the_catalog(spark, work_dir, capsys):
     trips_target, zones_target = cli.targets(args)
     assert (trips_target.table, zones_target.table, trips_target.properties["batchsize"]) == (
         "yellow_taxi_trips", "zones", "100000")
+
+
+def test_load_trips_with_a_corrupt_file_leaves_target(spark, work_dir):
+    src = os.path.join(work_dir, "src")
+    os.makedirs(src)
+    pq.write_table(pa.table({"k": [1, 2]}), os.path.join(src, "a.parquet"))
+    # Made-up damage for the test: a file that ends without a Parquet footer.
+    with open(os.path.join(src, "b.parquet"), "wb") as f:
+        f.write(b"PAR1 not really parquet")
+    target = CatalogTable(new_table_name("trips"), os.path.join(work_dir, "table"))
+    spark.createDataFrame([(7,)], "k long").write.option("path", target.path).saveAsTable(target.name)
+    with pytest.raises(Exception):
+        loads.load_trips(spark, [os.path.join(src, "a.parquet"), os.path.join(src, "b.parquet")], target,
+                         timestamp_columns=())
+    assert [r.k for r in spark.table(target.name).collect()] == [7]

@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import data_dir, duck_for
-from helpers import rows_of, sql_rows
+from helpers import data_dir, duck_for, rows_of, sql_rows
 
 from farebox import jobs
 from farebox.plans import feeds, quality, trips
