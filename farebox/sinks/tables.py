@@ -26,14 +26,22 @@ class CatalogTable:
     path: str | None = None
 
 
+# At most this many connections write to or read from one database table at once.
+DEFAULT_JDBC_CONNECTIONS = 8
+
+
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table reached by a JDBC connection."""
+    """A database table reached by a JDBC connection.
+
+    ``num_partitions`` caps the concurrent connections (Spark coalesces a write to it),
+    so a large cluster does not open one connection per task.
+    """
 
     url: str
     table: str
     properties: Mapping[str, str] = field(default_factory=dict)
-    num_partitions: int | None = None
+    num_partitions: int | None = DEFAULT_JDBC_CONNECTIONS
 
     def options(self) -> dict[str, str]:
         opts = {"url": self.url, "dbtable": self.table, **self.properties}

@@ -8,6 +8,7 @@ lost executor) resumes with exactly the files not yet committed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,12 +20,12 @@ from farebox.functions.dates import year_month_of
 SEEN_FILES_MAX_AGE = "36500d"
 
 
-def _file_stream(spark: SparkSession, source_dir: str, schema: T.StructType | str) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFileAge", SEEN_FILES_MAX_AGE)
-        .parquet(source_dir)
-    )
+def _file_stream(spark: SparkSession, source_dir: str, schema: T.StructType | str,
+                 max_files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFileAge", SEEN_FILES_MAX_AGE)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    return reader.parquet(source_dir)
 
 
 def ingest_new_files(
@@ -33,16 +34,18 @@ def ingest_new_files(
     schema: T.StructType | str,
     output_dir: str,
     checkpoint_dir: str,
+    max_files_per_batch: int | None = None,
 ) -> int:
     """Appends the rows of every file in ``source_dir`` not yet loaded to ``output_dir``.
 
     The file sink commits each micro-batch in its own log, so a restart neither loses
     nor repeats a file, and a run with no new files adds nothing. ``output_dir`` belongs
-    to this job alone (readers use :func:`read_ingested`). Returns the number of rows
-    added by this run.
+    to this job alone (readers use :func:`read_ingested`). A backlog is split into
+    micro-batches of at most ``max_files_per_batch`` files, each committed on its own.
+    Returns the number of rows added by this run.
     """
     query = (
-        _file_stream(spark, source_dir, schema)
+        _file_stream(spark, source_dir, schema, max_files_per_batch)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
@@ -67,6 +70,7 @@ def monthly_counts_stream(
     counts_dir: str,
     checkpoint_dir: str,
     ts: str = "tpep_pickup_datetime",
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Keeps ``(year_num, year_month, record_count)`` per pickup month up to date.
 
@@ -77,7 +81,7 @@ def monthly_counts_stream(
     """
     year, month = year_month_of(ts)
     counts = (
-        _file_stream(spark, source_dir, schema)
+        _file_stream(spark, source_dir, schema, max_files_per_batch)
         .groupBy(year.alias("year_num"), month.alias("year_month"))
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
@@ -98,8 +102,12 @@ def monthly_counts_stream(
 
 
 def read_monthly_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """The counts published by the latest micro-batch of :func:`monthly_counts_stream`."""
-    published = spark.read.parquet(counts_dir)
+    """The counts published by the latest micro-batch of :func:`monthly_counts_stream`
+    (empty before any file has arrived)."""
+    try:
+        published = spark.read.parquet(counts_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], "year_num bigint, year_month bigint, record_count bigint")
     latest = published.agg(F.max("batch_id").alias("_latest"))
     return published.join(F.broadcast(latest), F.col("batch_id") == F.col("_latest"), "left_semi").select(
         "year_num", "year_month", "record_count"

@@ -141,3 +141,17 @@ def test_monthly_counts_stream_counts_each_file_once(spark, work_dir):
     got = sorted(tuple(r) for r in read_monthly_counts(spark, out).collect())
     assert got == [(2019, 1, 3), (2019, 2, 4)]
     assert read_monthly_counts(spark, out).where(F.col("record_count") > 0).count() == 2
+
+
+def test_ingest_new_files_in_small_batches(spark, work_dir):
+    src, out, ck = (os.path.join(work_dir, n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    schema = "pickup_datetime timestamp_ntz, PUlocationID bigint"
+    for i, p in enumerate(("2019-01", "2019-02", "2019-03")):
+        _month_file(src, "fhv", p, 2 + i)
+    assert ingest_new_files(spark, src, schema, out, ck, max_files_per_batch=1) == 9
+    assert read_ingested(spark, out).count() == 9
+
+
+def test_monthly_counts_before_any_file(spark, work_dir):
+    assert read_monthly_counts(spark, os.path.join(work_dir, "nothing-yet")).count() == 0
