@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from helpers import data_dir, duck_for, rows_of, sql_rows
@@ -194,5 +195,7 @@ REPORTS = {
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_matches_reference_sql(spark, folder, name):
     tables = data_dir(folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     got = rows_of(getattr(jobs, name)(spark, tables))
     assert got == sql_rows(duck_for(tables), REPORTS[name])
