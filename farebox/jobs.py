@@ -101,6 +101,10 @@ def trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trips.trips_by_hour(_yellow(spark, tables_dir))
 
 
+def tips_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _trips.tips_by_payment_type(_yellow(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- feeds and quality
 
 
@@ -125,6 +129,10 @@ def feed_coverage(
     return _feeds.feed_coverage(spark, _all_feeds(spark, tables_dir), start, end)
 
 
+def base_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feeds.base_activity_by_month(read_table(spark, tables_dir, _feeds.FHV.table))
+
+
 def dropoff_before_pickup_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.dropoff_before_pickup_by_file(_all_feeds(spark, tables_dir))
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import file_period, month_range, period_start_ts, year_month_of
@@ -192,3 +192,28 @@ SELECT coalesce(e.dataset, p.dataset) AS dataset, coalesce(e.period, p.period) A
        e.dataset IS NOT NULL AS expected, coalesce(p.rows, 0) AS rows
 FROM expected e FULL OUTER JOIN present p ON e.dataset = p.dataset AND e.period = p.period
 """
+
+
+def base_activity_by_month(fhv: DataFrame, spec: FeedSpec = FHV) -> DataFrame:
+    """``(dispatching_base_num, year_num, year_month, trip_count, month_share)`` for for-hire trips.
+
+    Trips per dispatching base and pickup month, and the base's share of that month's
+    trips, to watch a base that dominates the feed. A base holding a large share of
+    all trips costs one partial row per task; the share is a window over the small
+    per-base table, partitioned by month.
+    """
+    year, month = year_month_of(spec.pickup)
+    per_base = fhv.groupBy(
+        F.col("dispatching_base_num"), year.alias("year_num"), month.alias("year_month")
+    ).agg(F.count(F.lit(1)).alias("trip_count"))
+    month_total = F.sum("trip_count").over(Window.partitionBy("year_num", "year_month"))
+    return per_base.withColumn("month_share", F.col("trip_count") / month_total)
+
+
+BASE_ACTIVITY_BY_MONTH_SQL = """
+SELECT dispatching_base_num, year_num, year_month, trip_count,
+       trip_count / sum(trip_count) OVER (PARTITION BY year_num, year_month) AS month_share
+FROM (SELECT dispatching_base_num, extract(year FROM pickup_datetime) AS year_num,
+             extract(month FROM pickup_datetime) AS year_month, count(*) AS trip_count
+      FROM fhv_trips GROUP BY 1, 2, 3) t
+"""

@@ -137,6 +137,28 @@ FROM t WHERE tip = (SELECT max(tip) FROM t)
 """
 
 
+def tips_by_payment_type(trips: DataFrame, tip: str = TIP, payment: str = "payment_type") -> DataFrame:
+    """``(payment_type, trips, tipped_trips, avg_tip)`` per payment type.
+
+    ``tipped_trips`` counts tips above zero and ``avg_tip`` is the mean of the
+    non-missing tips (NaN read as missing). Cash tips are not recorded by the meter,
+    which this report makes visible. Null payment types form one row.
+    """
+    value = nan_as_null(F.col(tip))
+    return trips.groupBy(F.col(payment).alias("payment_type")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(value > 0, 1)).alias("tipped_trips"),
+        F.avg(value).alias("avg_tip"),
+    )
+
+
+TIPS_BY_PAYMENT_TYPE_SQL = f"""
+SELECT payment_type, count(*) AS trips, count(*) FILTER (WHERE {TIP} > 0) AS tipped_trips,
+       avg(CASE WHEN isnan({TIP}) THEN NULL ELSE {TIP} END) AS avg_tip
+FROM yellow_trips GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- destinations
 
 

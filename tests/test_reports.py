@@ -188,6 +188,8 @@ REPORTS = {
     "trips_by_hour": trips.TRIPS_BY_HOUR_SQL,
     "dropoff_before_pickup_by_file": quality.DROPOFF_BEFORE_PICKUP_BY_FILE_SQL,
     "negative_amounts_by_file": quality.NEGATIVE_AMOUNTS_BY_FILE_SQL,
+    "tips_by_payment_type": trips.TIPS_BY_PAYMENT_TYPE_SQL,
+    "base_activity_by_month": feeds.BASE_ACTIVITY_BY_MONTH_SQL,
 }
 
 
