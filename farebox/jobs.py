@@ -9,6 +9,8 @@ the session's shared work folder (see :mod:`farebox.session`).
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,3 +231,35 @@ def publish_external(spark: SparkSession, tables_dir: str, lake_root: str | None
     return _lake.publish_external(spark, _yellow(spark, tables_dir), lake_root, table or _lake.DEFAULT_EXTERNAL_TABLE).select(
         *YELLOW_COLUMNS, "src_year", "src_month"
     )
+
+
+JOB_NAMES = sorted(
+    name for name, value in list(globals().items())
+    if inspect.isfunction(value) and value.__module__ == __name__ and not name.startswith("_")
+)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m farebox.jobs <job> <tables_dir> [--out <folder>] [--show N]``.
+
+    Runs one job over a folder of tables and writes its result as Parquet to ``--out``,
+    or prints its first rows.
+    """
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Run one farebox job over a folder of Parquet tables.")
+    parser.add_argument("job", choices=JOB_NAMES)
+    parser.add_argument("tables_dir")
+    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
+    result = globals()[args.job](spark, args.tables_dir)
+    if args.out:
+        result.write.mode("overwrite").parquet(args.out)
+    else:
+        result.show(args.show, truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -201,3 +201,12 @@ def test_report_matches_reference_sql(spark, folder, name):
         pytest.skip(f"no {folder} tables")
     got = rows_of(getattr(jobs, name)(spark, tables))
     assert got == sql_rows(duck_for(tables), REPORTS[name])
+
+
+def test_jobs_runner_writes_a_report(spark, work_dir):
+    from farebox import jobs as runner
+
+    assert "priciest_routes" in runner.JOB_NAMES and "main" not in runner.JOB_NAMES
+    out = os.path.join(work_dir, "routes")
+    runner.main(["trips_on_day", data_dir("sf0.01"), "--out", out])
+    assert spark.read.parquet(out).columns == ["trip_count"]
