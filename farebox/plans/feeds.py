@@ -157,23 +157,25 @@ def feed_coverage(
     """``(dataset, period, expected, rows)`` per feed and month expected or present.
 
     The expected months come from exploding a month sequence per dataset (no join of
-    every dataset with every month). A month inside the range with ``rows`` 0 is a
-    missing file.
+    every dataset with every month). Expected months (0 rows) and the months the files
+    name (their row counts, partial per task) are combined by a union and one
+    aggregate, with no join. A month inside the range with ``rows`` 0 is a missing file.
     """
     present = reduce(
         DataFrame.unionByName,
         [df.select(_dataset(spec), file_period("src_file").alias("period")) for spec, df in feeds.items()],
-    ).where(F.col("period").isNotNull()).groupBy("dataset", "period").agg(F.count(F.lit(1)).alias("rows"))
+    ).where(F.col("period").isNotNull()).select(
+        "dataset", "period", F.lit(False).alias("expected"), F.lit(1).cast("bigint").alias("rows")
+    )
     names = spark.createDataFrame([(spec.dataset,) for spec in feeds], "dataset string")
-    expected = names.select("dataset", F.explode(month_range(start, end)).alias("period"), F.lit(True).alias("expected"))
-    return (
-        expected.join(present, ["dataset", "period"], "full_outer")
-        .select(
-            "dataset",
-            "period",
-            F.coalesce("expected", F.lit(False)).alias("expected"),
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        )
+    expected = names.select(
+        "dataset",
+        F.explode(month_range(start, end)).alias("period"),
+        F.lit(True).alias("expected"),
+        F.lit(0).cast("bigint").alias("rows"),
+    )
+    return expected.unionByName(present).groupBy("dataset", "period").agg(
+        F.max("expected").alias("expected"), F.sum("rows").cast("bigint").alias("rows")
     )
 
 
