@@ -221,7 +221,7 @@ def parquet_to_csv(spark: SparkSession, tables_dir: str, dst: str | None = None)
     src = f"{tables_dir.rstrip('/')}/yellow_trips.parquet"
     dst = dst or new_work_path(spark, "yellow_trips_csv")
     _parquet_to_csv(spark, src, dst)
-    return scan_csv(spark, dst, schema=spark.read.parquet(src).schema)
+    return scan_csv(spark, dst, schema=spark.read.parquet(src).schema, multiline=True)
 
 
 def publish_external(spark: SparkSession, tables_dir: str, lake_root: str | None = None,

@@ -145,5 +145,5 @@ def publish_zones_external(spark: SparkSession, source: str, lake_root: str, tab
     """
     copy = copy_to_lake(spark, source, lake_root, folder="raw/zones")
     folder = copy.rsplit("/", 1)[0]
-    schema = scan_csv(spark, folder, infer=True).schema
+    schema = scan_csv(spark, folder, infer=True, multiline=True).schema
     return register_csv_table(spark, table, folder, schema)

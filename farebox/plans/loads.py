@@ -97,6 +97,7 @@ def load_trips_from_csv(
     target: Target,
     types: dict[str, T.DataType] | None = None,
     batch_rows: int = DEFAULT_BATCH_ROWS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Loads trips exported as CSV text into a typed table; returns the table read back.
 
@@ -105,9 +106,12 @@ def load_trips_from_csv(
     space or ``T`` and up to six fraction digits), strings keep their text, and any text
     that still does not parse fails the job. The target is created empty with the
     typed schema, then the rows are appended (database inserts in ``batch_rows``
-    batches) without deduplication. ``index`` is the 0-based input position.
+    batches) without deduplication. ``index`` is the 0-based input position. Large
+    exports are split across tasks by line; pass ``multiline`` if quoted fields hold
+    line breaks.
     """
-    typed = type_text_columns(with_row_index(scan_csv(spark, source)), types or YELLOW_TYPES)
+    text = scan_csv(spark, source, multiline=multiline)
+    typed = type_text_columns(with_row_index(text), types or YELLOW_TYPES)
     create_empty_table(typed, target)
     append_table(typed, target, batch_rows)
     return read_target(spark, target)
@@ -115,7 +119,7 @@ def load_trips_from_csv(
 
 def zone_table(spark: SparkSession, source: str) -> DataFrame:
     """The zone lookup CSV as loaded: lowercased headers, ``index``, integer id, null tokens as null."""
-    text = scan_csv(spark, source)
+    text = scan_csv(spark, source, multiline=True)
     header = csv_header(spark, source)
     if len(header) == len(text.columns):
         text = text.toDF(*header)

@@ -47,14 +47,15 @@ def parquet_to_csv(spark: SparkSession, src: str | Sequence[str], dst: str) -> N
     write_csv(spark.read.parquet(*paths), dst)
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str) -> None:
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> None:
     """Converts a CSV file (``.csv`` suffix) to Parquet with detected column types.
 
-    Any other suffix is refused before anything is read or written.
+    Any other suffix is refused before anything is read or written. Quoted line breaks
+    are kept by default; pass ``multiline=False`` to split a large file across tasks.
     """
     if not src.rstrip("/").endswith(".csv"):
         raise ValueError(f"can only convert CSV sources (a .csv name), got {src!r}")
-    scan_csv(spark, src, infer=True).write.mode("overwrite").parquet(dst)
+    scan_csv(spark, src, infer=True, multiline=multiline).write.mode("overwrite").parquet(dst)
 
 
 PERIOD_COLUMNS = ("src_year", "src_month")

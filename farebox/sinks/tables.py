@@ -201,7 +201,7 @@ def register_csv_table(spark: SparkSession, name: str, path: str, schema=None) -
     """
     _ensure_database(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    options = {"header": "true", "escape": '"'}
+    options = {"header": "true", "escape": '"', "multiLine": "true"}
     if schema is None:
         options["inferSchema"] = "true"
         spark.catalog.createTable(name, path=path, source="csv", **options)

@@ -2,6 +2,10 @@
 
 Options are set per read, never on the session: a header line, ``"`` as both quote and
 escape character (RFC 4180 doubled quotes), and no trimming of field text.
+
+Files are split across tasks by line. A quoted field holding a line break needs
+``multiline=True``, which reads each file in one task; that suits small files (a zone
+lookup) and text known to hold line breaks, not large exports.
 """
 
 from __future__ import annotations
@@ -13,13 +17,18 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, infer: bool = False) -> DataFrame:
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    infer: bool = False,
+    multiline: bool = False,
+) -> DataFrame:
     """Reads CSV with a header.
 
     With ``schema`` the columns are read as declared (no inference pass). With
@@ -27,7 +36,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     ``bigint``. Otherwise every column is text, named by the header, so nothing is lost
     before the caller types it (leading zeros, null tokens, odd timestamps).
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is not None:
         return reader.schema(schema).csv(path)
     if infer:

@@ -221,7 +221,7 @@ def test_parquet_to_csv_round_trip_keeps_every_value(spark, work_dir):
     src, dst = os.path.join(work_dir, "src.parquet"), os.path.join(work_dir, "out_csv")
     df.write.parquet(src)
     parquet_to_csv(spark, src, dst)
-    back = scan_csv(spark, dst, schema=df.schema)
+    back = scan_csv(spark, dst, schema=df.schema, multiline=True)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     header = open([os.path.join(dst, f) for f in os.listdir(dst) if f.endswith(".csv")][0]).readline().strip()
     assert header == "a,ts,d,s,t"

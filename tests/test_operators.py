@@ -164,3 +164,17 @@ def test_filter_day_reaches_the_parquet_scan(spark, work_dir):
     spark.createDataFrame([(dt.datetime(2021, 1, 14, 1),)], "ts timestamp_ntz").write.parquet(path)
     plan = _plan(filter_day(spark.read.parquet(path), "ts", "2021-01-14"))
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
+
+
+def test_row_index_on_one_csv_file_split_across_tasks(spark, work_dir):
+    path = os.path.join(work_dir, "big.csv")
+    with open(path, "w") as f:
+        f.write("k,pad\n" + "".join(f"{i},{'x' * 40}\n" for i in range(3000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = spark.read.option("header", "true").csv(path)
+        assert df.rdd.getNumPartitions() > 5
+        got = sorted((r["index"], int(r.k)) for r in with_row_index(df).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, i) for i in range(3000)]
