@@ -10,9 +10,10 @@
 3. A running sum over the segments, ordered by file path then partition, gives each
    segment its offset; the index is ``offset + id - first id of the segment``.
 
-The segment table is bounded by the number of input splits plus files, so the join
-back is a broadcast whose size is known before any job runs. Both passes recompute the
-same ids because file-scan partitioning is deterministic, which also makes a retried
+The segment table has at most one row per input split plus one per file, and its size
+is estimated before any job runs (segments times the mean path length plus three
+longs); up to ``max_broadcast_bytes`` it is broadcast, beyond that the join shuffles.
+Both passes recompute the same ids because file-scan partitioning is deterministic, which also makes a retried
 task (after a lost executor) produce the same ids.
 """
 
@@ -22,8 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Broadcast the segment offsets (file path, two longs) up to this many segments.
-MAX_BROADCAST_SEGMENTS = 2_000_000
+# Broadcast the segment offsets (file path and three longs per segment) up to this size.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _scan_file_path(df: DataFrame):
@@ -39,7 +40,7 @@ def with_row_index(
     name: str = "index",
     *,
     file_column: str | None = None,
-    max_broadcast_segments: int = MAX_BROADCAST_SEGMENTS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Prepends ``name``: the row's 0-based position, files in path order, rows in file order.
 
@@ -67,8 +68,11 @@ def with_row_index(
         F.coalesce(F.sum("_ri_rows").over(before), F.lit(0)).alias("_ri_offset"),
     )
 
-    bound = len(df.inputFiles()) + df.rdd.getNumPartitions()
-    side = F.broadcast(offsets) if bound <= max_broadcast_segments else offsets
+    files = df.inputFiles()
+    segments_bound = len(files) + df.rdd.getNumPartitions()
+    mean_path = sum(len(f) for f in files) / len(files) if files else 0
+    estimate = segments_bound * (mean_path + 3 * 8 + 16)
+    side = F.broadcast(offsets) if estimate <= max_broadcast_bytes else offsets
     joined = tagged.join(side, ["_ri_file", "_ri_part"], "inner")
     index = (F.col("_ri_offset") + F.col("_ri_id") - F.col("_ri_first")).alias(name)
     return joined.select(index, *[F.col(f"`{c}`") for c in cols])

@@ -178,3 +178,10 @@ def test_row_index_on_one_csv_file_split_across_tasks(spark, work_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i, i) for i in range(3000)]
+
+
+def test_row_index_without_broadcast_gives_the_same_positions(spark, work_dir):
+    _write_files(work_dir, [300, 200])
+    df = spark.read.parquet(work_dir)
+    got = sorted((r["index"], r.v) for r in with_row_index(df, max_broadcast_bytes=0).collect())
+    assert got == [(i, i) for i in range(500)]
