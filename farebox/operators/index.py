@@ -13,8 +13,8 @@
 The segment table has at most one row per input split plus one per file, and its size
 is estimated before any job runs (segments times the mean path length plus three
 longs); up to ``max_broadcast_bytes`` it is broadcast, beyond that the join shuffles.
-Both passes recompute the same ids because file-scan partitioning is deterministic, which also makes a retried
-task (after a lost executor) produce the same ids.
+Both passes recompute the same ids because file-scan partitioning is deterministic,
+which also makes a retried task (after a lost executor) produce the same ids.
 """
 
 from __future__ import annotations
