@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A lookup side is broadcast only when it holds at most this many rows; a zone lookup has
 # a few hundred. Beyond the bound the join is left to the planner (sort-merge or, with
 # adaptive execution, a runtime broadcast after the real size is known).
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

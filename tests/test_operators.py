@@ -185,3 +185,35 @@ def test_row_index_without_broadcast_gives_the_same_positions(spark, work_dir):
     df = spark.read.parquet(work_dir)
     got = sorted((r["index"], r.v) for r in with_row_index(df, max_broadcast_bytes=0).collect())
     assert got == [(i, i) for i in range(500)]
+
+
+def test_small_operators(spark):
+    from farebox.operators import (
+        avg_by, count_by, count_by_keys, count_rows, daily_max, lookup_join, max_value, normalize_nulls,
+        order_by_metric, project, top_k,
+    )
+
+    facts = spark.createDataFrame(
+        [(1, 10.0, dt.datetime(2021, 1, 1, 5)), (1, None, dt.datetime(2021, 1, 1, 9)), (2, float("nan"), None),
+         (None, 4.0, dt.datetime(2021, 1, 2, 1)), (9, 1.0, dt.datetime(2021, 1, 2, 2))],
+        "k long, x double, ts timestamp_ntz",
+    )
+    dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux")], "id long, name string")
+    joined = lookup_join(facts, dim, "k", "id")
+    assert joined.count() == 6  # a repeated dimension key multiplies rows, as a left join does
+    assert joined.where("k = 9").first().name is None
+    assert count_rows(facts.where("k > 100")).first()[0] == 0
+    assert max_value(facts, "x").first()[0] == 10.0
+    assert max_value(facts.where("k > 100"), "x").first()[0] is None
+    assert {r.k: r["count"] for r in count_by(facts, "k").collect()} == {1: 2, 2: 1, None: 1, 9: 1}
+    assert {r.k: r["count"] for r in count_by(facts, "k", "x").collect()}[1] == 1
+    assert {r.k: r.avg for r in avg_by(facts.where("k = 1"), "k", "x").collect()} == {1: 10.0}
+    keyed = count_by_keys(facts, day=F.to_date("ts"))
+    assert {r.day: r["count"] for r in keyed.collect()} == {dt.date(2021, 1, 1): 2, dt.date(2021, 1, 2): 2, None: 1}
+    assert {r.pickup_date: r["max"] for r in daily_max(facts, "ts", "x").collect()}[None] is None
+    ordered = [r.k for r in order_by_metric(count_by(facts, "k"), "count", ["k"]).collect()]
+    assert ordered[0] == 1
+    assert [tuple(r) for r in top_k(count_by(facts, "k"), "count", ["k"], 2).collect()] == [(1, 2), (2, 1)]
+    texts = spark.createDataFrame([("NA", "NA", 1)], "a string, b string, c long")
+    assert tuple(normalize_nulls(texts, ["a"]).first()) == (None, "NA", 1)
+    assert project(texts, "c", doubled=F.col("c") * 2).columns == ["c", "doubled"]
