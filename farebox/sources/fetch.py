@@ -24,6 +24,8 @@ from farebox.session import ship_package
 
 FETCH_SCHEMA = "url string, path string, bytes bigint, status string, error string"
 COPY_CHUNK_BYTES = 8 * 1024 * 1024
+# A download that delivers nothing for this long fails instead of holding its task.
+READ_TIMEOUT_SECONDS = 300
 # At most this many files are fetched at once (and never more than the cluster's default
 # parallelism), whatever the manifest size.
 DEFAULT_MAX_PARALLEL_FETCHES = 64
@@ -73,7 +75,7 @@ def month_manifest(spark: SparkSession, specs: Sequence[SourceSpec], start: str,
 def _open_source(url: str):
     scheme = urllib.parse.urlparse(url).scheme
     if scheme in ("http", "https", "ftp", "file"):
-        return urllib.request.urlopen(url)
+        return urllib.request.urlopen(url, timeout=READ_TIMEOUT_SECONDS)
     fs, path = filesystem_path(url)
     return fs.open_input_stream(path)
 
@@ -89,14 +91,26 @@ def filesystem_path(location: str):
 
 
 def _copy(url: str, dest: str) -> int:
-    """Streams ``url`` to ``dest`` (any filesystem URI pyarrow knows) and returns the bytes written."""
+    """Streams ``url`` to ``dest`` (any filesystem URI pyarrow knows) and returns the bytes written.
+
+    The copy is written under a temporary name and moved into place when complete, so
+    a failed download never replaces a good copy.
+    """
+    import pyarrow.fs as pafs
+
     fs, path = filesystem_path(dest)
     parent = path.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
     partial = f"{path}.fetching-{uuid.uuid4().hex[:8]}"
-    with _open_source(url) as src, fs.open_output_stream(partial) as out:
-        shutil.copyfileobj(src, out, COPY_CHUNK_BYTES)
-    fs.move(partial, path)
+    try:
+        with _open_source(url) as src, fs.open_output_stream(partial) as out:
+            shutil.copyfileobj(src, out, COPY_CHUNK_BYTES)
+        fs.move(partial, path)
+    except Exception:
+        # The partial copy is this call's own file; the previous copy, if any, stays.
+        if fs.get_file_info(partial).type != pafs.FileType.NotFound:
+            fs.delete_file(partial)
+        raise
     return fs.get_file_info(path).size
 
 

@@ -155,3 +155,17 @@ def test_ingest_new_files_in_small_batches(spark, work_dir):
 
 def test_monthly_counts_before_any_file(spark, work_dir):
     assert read_monthly_counts(spark, os.path.join(work_dir, "nothing-yet")).count() == 0
+
+
+def test_failed_fetch_keeps_the_previous_copy_and_leaves_no_partial(spark, work_dir):
+    src = os.path.join(work_dir, "src")
+    os.makedirs(src)
+    good = _month_file(src, "green", "2019-01", 5)
+    out = os.path.join(work_dir, "copies")
+    manifest = spark.createDataFrame([(f"file://{good}", "green/m.parquet")], "url string, key string")
+    fetch_files(spark, manifest, out)
+    before = open(os.path.join(out, "green", "m.parquet"), "rb").read()
+    broken = spark.createDataFrame([(f"file://{src}/gone.parquet", "green/m.parquet")], "url string, key string")
+    fetch_files(spark, broken, out, allow_failures=True)
+    assert open(os.path.join(out, "green", "m.parquet"), "rb").read() == before
+    assert os.listdir(os.path.join(out, "green")) == ["m.parquet"]
