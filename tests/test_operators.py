@@ -6,10 +6,13 @@ import contextlib
 import datetime as dt
 import io
 import os
+import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -217,3 +220,19 @@ def test_small_operators(spark):
     texts = spark.createDataFrame([("NA", "NA", 1)], "a string, b string, c long")
     assert tuple(normalize_nulls(texts, ["a"]).first()) == (None, "NA", 1)
     assert project(texts, "c", doubled=F.col("c") * 2).columns == ["c", "doubled"]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sizes=st.lists(st.integers(min_value=0, max_value=400), min_size=1, max_size=4),
+       keep_every=st.integers(min_value=1, max_value=5))
+def test_row_index_matches_brute_force_positions(spark, sizes, keep_every):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_files(folder, sizes)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = spark.read.parquet(folder).where(F.col("v") % keep_every == 0)
+        got = sorted((r["index"], r.v) for r in with_row_index(df).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    kept = [v for v in range(sum(sizes)) if v % keep_every == 0]
+    assert got == list(enumerate(kept))
