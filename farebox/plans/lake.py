@@ -123,17 +123,20 @@ def publish_external(
     table: str = DEFAULT_EXTERNAL_TABLE,
     dataset: str = "yellow",
     source_column: str = "src_file",
+    rebalance: bool = False,
 ) -> DataFrame:
     """Lands a feed in the lake and declares an unmanaged table over the landed files.
 
     Rows go to ``raw/<dataset>/src_year=/src_month=`` by their file's period; the table is
     registered over that folder without copying it, its database created if missing,
     and its partitions recovered so it returns every row right away. Returns the table.
+    A feed read from monthly files lands without a shuffle; pass ``rebalance`` when every
+    task holds rows of many months, to trade a shuffle for fewer, larger files.
     """
     landed = feed.select(
         "*", file_year(source_column).alias("src_year"), file_month(source_column).alias("src_month")
     )
-    path = write_lake(landed, lake_root, dataset, rebalance=True)
+    path = write_lake(landed, lake_root, dataset, rebalance=rebalance)
     return register_parquet_table(spark, table, path, landed.schema, PERIOD_COLUMNS)
 
 

@@ -297,17 +297,21 @@ def curated_trips(trips: DataFrame, zones: DataFrame, ts: str = "tpep_pickup_dat
     )
 
 
-def curate_trips(trips: DataFrame, zones: DataFrame, target: Target | LakePath) -> None:
+def curate_trips(trips: DataFrame, zones: DataFrame, target: Target | LakePath, rebalance: bool = True) -> None:
     """Writes :func:`curated_trips` partitioned by ``src_year``/``src_month``.
 
     Only the periods present in ``trips`` are rewritten; other periods stay as they are.
-    Rows are rebalanced by period before writing, so each task writes few files, and
-    adaptive execution splits a period holding a large share of the rows over many tasks.
+    By default rows are rebalanced by period before writing, so each task writes few
+    files, and adaptive execution splits a period holding a large share of the rows over
+    many tasks; ``rebalance=False`` skips that shuffle when each task holds one period.
     Each task sorts its rows by ``pickup_date`` (no shuffle) before writing, so a query
     filtering on ``pickup_date`` skips row groups by their statistics; a pushed filter
     on the zone-less pickup timestamp does not skip Parquet data.
     """
-    curated = curated_trips(trips, zones).hint("rebalance", *PERIOD_COLUMNS).sortWithinPartitions("pickup_date")
+    curated = curated_trips(trips, zones)
+    if rebalance:
+        curated = curated.hint("rebalance", *PERIOD_COLUMNS)
+    curated = curated.sortWithinPartitions("pickup_date")
     overwrite_partitions(curated, target, PERIOD_COLUMNS)
 
 
