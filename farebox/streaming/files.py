@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,29 @@ def _file_stream(spark: SparkSession, source_dir: str, schema: T.StructType | st
     return reader.parquet(source_dir)
 
 
+def start_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType | str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Starts loading the files not yet loaded and returns the running query.
+
+    It stops by itself once every file present at its start is committed; stopping it
+    earlier loses nothing, since the next start resumes from the checkpoint.
+    """
+    return (
+        _file_stream(spark, source_dir, schema, max_files_per_batch)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(output_dir)
+    )
+
+
 def ingest_new_files(
     spark: SparkSession,
     source_dir: str,
@@ -44,14 +68,7 @@ def ingest_new_files(
     micro-batches of at most ``max_files_per_batch`` files, each committed on its own.
     Returns the number of rows added by this run.
     """
-    query = (
-        _file_stream(spark, source_dir, schema, max_files_per_batch)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(output_dir)
-    )
+    query = start_ingest(spark, source_dir, schema, output_dir, checkpoint_dir, max_files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

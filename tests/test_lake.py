@@ -169,3 +169,23 @@ def test_failed_fetch_keeps_the_previous_copy_and_leaves_no_partial(spark, work_
     fetch_files(spark, broken, out, allow_failures=True)
     assert open(os.path.join(out, "green", "m.parquet"), "rb").read() == before
     assert os.listdir(os.path.join(out, "green")) == ["m.parquet"]
+
+
+def test_ingest_resumes_after_a_stop(spark, work_dir):
+    import time
+
+    from farebox.streaming import start_ingest
+
+    src, out, ck = (os.path.join(work_dir, n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    schema = "pickup_datetime timestamp_ntz, PUlocationID bigint"
+    for i, p in enumerate(("2019-01", "2019-02", "2019-03", "2019-04")):
+        _month_file(src, "fhv", p, 10 + i)
+    query = start_ingest(spark, src, schema, out, ck, max_files_per_batch=1)
+    deadline = time.time() + 60
+    while query.isActive and not query.recentProgress and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    ingest_new_files(spark, src, schema, out, ck, max_files_per_batch=1)
+    ingest_new_files(spark, src, schema, out, ck)
+    assert read_ingested(spark, out).count() == 10 + 11 + 12 + 13
