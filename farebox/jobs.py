@@ -143,6 +143,10 @@ def negative_amounts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.negative_amounts_by_file(_all_feeds(spark, tables_dir))
 
 
+def trip_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.trip_duration_profile(_yellow(spark, tables_dir))
+
+
 def duplicate_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.duplicate_rows_by_file(_yellow(spark, tables_dir))
 

@@ -210,3 +210,41 @@ FROM (SELECT 'yellow' AS dataset, src_file, total_amount FROM yellow_trips
       UNION ALL SELECT 'green', src_file, total_amount FROM green_trips) t
 GROUP BY 1, 2
 """
+
+
+# Trip duration buckets: label and upper bound in minutes (exclusive), last one open.
+DURATION_BUCKETS = (("0-10", 10), ("10-30", 30), ("30-60", 60), ("60-180", 180), ("180-1440", 1440), ("1440+", None))
+
+
+def trip_duration_profile(
+    trips: DataFrame,
+    pickup: str = "tpep_pickup_datetime",
+    dropoff: str = "tpep_dropoff_datetime",
+    source_column: str = "src_file",
+) -> DataFrame:
+    """``(src_file, duration_bucket, trip_count)``: trips per monthly file and duration range.
+
+    The duration is the exact elapsed time from pickup to drop-off. Buckets are
+    ``missing`` (either time null), ``negative``, then the minute ranges of
+    :data:`DURATION_BUCKETS`; very long trips point at meters left running. Only
+    buckets holding trips appear.
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, `{pickup}`, `{dropoff}`)")
+    bucket = F.when(micros.isNull(), "missing").when(micros < 0, "negative")
+    for label, upper in DURATION_BUCKETS:
+        bucket = bucket.when(micros < upper * 60_000_000, label) if upper is not None else bucket.otherwise(label)
+    return trips.groupBy(F.col(source_column), bucket.alias("duration_bucket")).agg(
+        F.count(F.lit(1)).alias("trip_count")
+    )
+
+
+TRIP_DURATION_PROFILE_SQL = """
+WITH d AS (SELECT src_file, epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) AS us FROM yellow_trips)
+SELECT src_file,
+       CASE WHEN us IS NULL THEN 'missing' WHEN us < 0 THEN 'negative'
+            WHEN us < 600000000 THEN '0-10' WHEN us < 1800000000 THEN '10-30'
+            WHEN us < 3600000000 THEN '30-60' WHEN us < 10800000000 THEN '60-180'
+            WHEN us < 86400000000 THEN '180-1440' ELSE '1440+' END AS duration_bucket,
+       count(*) AS trip_count
+FROM d GROUP BY 1, 2
+"""

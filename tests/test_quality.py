@@ -58,6 +58,21 @@ def test_null_profile_counts_nan_in_double_columns_only(spark):
     }
 
 
+def test_trip_duration_buckets_edges(spark):
+    f = "yellow_tripdata_2019-01.parquet"
+    start = D(2019, 1, 5, 8)
+    # Made-up trips for the test at the bucket edges, plus missing and negative durations.
+    rows = [
+        (start, start + dt.timedelta(minutes=10) - dt.timedelta(microseconds=1), 1.0, "N", f),
+        (start, start + dt.timedelta(minutes=10), 1.0, "N", f),
+        (start, start + dt.timedelta(days=1), 1.0, "N", f),
+        (start, start - dt.timedelta(seconds=1), 1.0, "N", f),
+        (start, None, 1.0, "N", f),
+    ]
+    got = {r.duration_bucket: r.trip_count for r in quality.trip_duration_profile(_yellow(spark, rows)).collect()}
+    assert got == {"0-10": 1, "10-30": 1, "1440+": 1, "negative": 1, "missing": 1}
+
+
 def test_feed_coverage_marks_missing_and_unexpected_months(spark):
     rows = [(D(2019, 1, 5), None, 1.0, "N", "yellow_tripdata_2019-01.parquet"),
             (D(2021, 1, 5), None, 1.0, "N", "yellow_tripdata_2021-01.parquet")]

@@ -190,6 +190,7 @@ REPORTS = {
     "negative_amounts_by_file": quality.NEGATIVE_AMOUNTS_BY_FILE_SQL,
     "tips_by_payment_type": trips.TIPS_BY_PAYMENT_TYPE_SQL,
     "base_activity_by_month": feeds.BASE_ACTIVITY_BY_MONTH_SQL,
+    "trip_duration_profile": quality.TRIP_DURATION_PROFILE_SQL,
 }
 
 
