@@ -76,3 +76,18 @@ def test_lake_reads_prune_partitions(spark, work_dir):
     assert os.path.isdir(os.path.join(path, "src_year=2019", "src_month=1"))
     plan = plan_of(read_lake(spark, path).where("src_year = 2020 AND src_month = 2"))
     assert "PartitionFilters: [isnotnull(src_year" in plan
+
+
+def test_day_filter_also_uses_a_date_column_when_present(spark, work_dir):
+    import datetime as dt
+
+    from farebox.plans import trips
+
+    path = os.path.join(work_dir, "curated.parquet")
+    spark.createDataFrame(
+        [(dt.datetime(2021, 1, 15, 1), dt.date(2021, 1, 15)), (dt.datetime(2021, 1, 16, 1), dt.date(2021, 1, 16))],
+        "tpep_pickup_datetime timestamp_ntz, pickup_date date",
+    ).write.parquet(path)
+    df = trips.trips_on_day(spark.read.parquet(path), "2021-01-15")
+    assert "EqualTo(pickup_date,2021-01-15)" in plan_of(df)
+    assert df.first().trip_count == 1
