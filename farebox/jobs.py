@@ -103,6 +103,10 @@ def trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trips.trips_by_hour(_yellow(spark, tables_dir))
 
 
+def zone_pair_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _trips.zone_pair_speed(_yellow(spark, tables_dir), _zones(spark, tables_dir))
+
+
 def tips_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trips.tips_by_payment_type(_yellow(spark, tables_dir))
 

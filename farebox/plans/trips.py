@@ -320,3 +320,52 @@ WHERE avg_fare IS NOT NULL
 ORDER BY avg_fare DESC, from_to ASC
 LIMIT 1
 """
+
+
+# ---------------------------------------------------------------- speeds
+
+
+def zone_pair_speed(trips: DataFrame, zones: DataFrame, ts: str = PICKUP,
+                    dropoff: str = "tpep_dropoff_datetime", distance: str = "trip_distance") -> DataFrame:
+    """``(pickup_borough, dropoff_borough, trips, miles, hours, mph)`` per borough pair.
+
+    Only trips with a usable duration (drop-off after pickup) and a known, non-negative
+    distance count. ``mph`` is total miles over total hours, so very short trips do not
+    dominate. Trips are aggregated on zone ids first and named afterwards; unknown
+    zones give a null borough.
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, `{ts}`, `{dropoff}`)")
+    usable = trips.where((micros > 0) & F.col(distance).isNotNull() & (F.col(distance) >= 0))
+    by_ids = usable.groupBy(PU, DO).agg(
+        F.count(F.lit(1)).alias("_trips"),
+        F.sum(distance).alias("_miles"),
+        F.sum(micros).alias("_micros"),
+    )
+    named = enrich_zones(by_ids, zones, with_borough=True)
+    return (
+        named.groupBy("pickup_borough", "dropoff_borough")
+        .agg(F.sum("_trips").alias("trips"), F.sum("_miles").alias("miles"), F.sum("_micros").alias("_micros"))
+        .select(
+            "pickup_borough",
+            "dropoff_borough",
+            "trips",
+            "miles",
+            (F.col("_micros") / 3.6e9).alias("hours"),
+            (F.col("miles") / (F.col("_micros") / 3.6e9)).alias("mph"),
+        )
+    )
+
+
+ZONE_PAIR_SPEED_SQL = f"""
+WITH z AS ({ZONE_NAMES_SQL}),
+t AS (SELECT PULocationID, DOLocationID, trip_distance AS miles,
+             epoch_us(tpep_dropoff_datetime) - epoch_us({PICKUP}) AS us
+      FROM yellow_trips
+      WHERE epoch_us(tpep_dropoff_datetime) - epoch_us({PICKUP}) > 0 AND trip_distance >= 0)
+SELECT pu.borough AS pickup_borough, drp.borough AS dropoff_borough, count(*) AS trips,
+       sum(miles) AS miles, sum(us) / 3.6e9 AS hours, sum(miles) / (sum(us) / 3.6e9) AS mph
+FROM t
+LEFT JOIN z pu ON t.PULocationID = pu.LocationID
+LEFT JOIN z drp ON t.DOLocationID = drp.LocationID
+GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ REPORTS = [
     "top_route_labeled", "trips_by_hour", "tips_by_payment_type", "union_trip_feeds", "monthly_counts_by_dataset",
     "stray_rows_by_file", "feed_coverage", "base_activity_by_month", "duplicate_rows_by_file", "null_profile",
     "unmatched_zone_ids", "zone_name_collisions", "dropoff_before_pickup_by_file", "negative_amounts_by_file",
+    "trip_duration_profile", "zone_pair_speed",
 ]
 
 

@@ -191,6 +191,7 @@ REPORTS = {
     "tips_by_payment_type": trips.TIPS_BY_PAYMENT_TYPE_SQL,
     "base_activity_by_month": feeds.BASE_ACTIVITY_BY_MONTH_SQL,
     "trip_duration_profile": quality.TRIP_DURATION_PROFILE_SQL,
+    "zone_pair_speed": trips.ZONE_PAIR_SPEED_SQL,
 }
 
 
