@@ -236,7 +236,8 @@ def publish_external(spark: SparkSession, tables_dir: str, lake_root: str | None
                      table: str | None = None) -> DataFrame:
     """Lands the yellow feed in the lake and reads it back through an external table."""
     lake_root = lake_root or new_work_path(spark, "lake")
-    return _lake.publish_external(spark, _yellow(spark, tables_dir), lake_root, table or _lake.DEFAULT_EXTERNAL_TABLE).select(
+    table = table or _lake.DEFAULT_EXTERNAL_TABLE
+    return _lake.publish_external(spark, _yellow(spark, tables_dir), lake_root, table).select(
         *YELLOW_COLUMNS, "src_year", "src_month"
     )
 

@@ -33,7 +33,9 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*lowered)
 
 
-def normalize_nulls(df: DataFrame, columns: Iterable[str] | None = None, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+def normalize_nulls(
+    df: DataFrame, columns: Iterable[str] | None = None, tokens: Iterable[str] = NULL_TOKENS
+) -> DataFrame:
     """Text fields equal to a null token become null (exact, case-sensitive match).
 
     Applies to the given string columns, or to every string column.

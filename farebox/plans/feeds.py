@@ -181,7 +181,8 @@ def feed_coverage(
 
 FEED_COVERAGE_SQL = f"""
 WITH present AS (
-  SELECT dataset, CAST(strptime(regexp_extract(src_file, '_(\\d{{4}}-\\d{{2}})\\.', 1) || '-01', '%Y-%m-%d') AS DATE) AS period,
+  SELECT dataset,
+         CAST(strptime(regexp_extract(src_file, '_(\\d{{4}}-\\d{{2}})\\.', 1) || '-01', '%Y-%m-%d') AS DATE) AS period,
          count(*) AS rows
   FROM (SELECT 'yellow' AS dataset, src_file FROM yellow_trips
         UNION ALL SELECT 'green', src_file FROM green_trips

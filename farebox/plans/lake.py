@@ -89,7 +89,11 @@ def backfill(spark: SparkSession, manifest: DataFrame, lake_root: str) -> DataFr
         F.concat(F.lit("landing/"), F.col("dataset"), F.lit("/"), F.col("file_name")).alias("key"),
     )
     fetched = fetch_files(spark, keyed, root)
-    files = fetched.join(keyed.select("url", "dataset", "file_name"), "url").select("dataset", "file_name", "path").collect()
+    files = (
+        fetched.join(keyed.select("url", "dataset", "file_name"), "url")
+        .select("dataset", "file_name", "path")
+        .collect()
+    )
     footers = parquet_footers(spark, [r.path for r in files])
     empty = sorted(r.file_name for r in files if footers[r.path][1] == 0)
     if empty:
@@ -140,7 +144,9 @@ def publish_external(
     return register_parquet_table(spark, table, path, landed.schema, PERIOD_COLUMNS)
 
 
-def publish_zones_external(spark: SparkSession, source: str, lake_root: str, table: str = DEFAULT_ZONES_TABLE) -> DataFrame:
+def publish_zones_external(
+    spark: SparkSession, source: str, lake_root: str, table: str = DEFAULT_ZONES_TABLE
+) -> DataFrame:
     """Lands the zone lookup CSV unchanged in ``raw/zones/`` and declares a CSV table over it.
 
     Column types are detected from the landed file (integers widened to ``bigint``);

@@ -202,7 +202,9 @@ def month_rows(feed: DataFrame, period: str, file_prefix: str = "yellow_tripdata
     """
     year, month = int(period[:4]), int(period[5:7])
     rows = feed.where(F.col(source_column) == F.lit(month_file_name(period, file_prefix)))
-    return rows.select("*", F.lit(year).cast("bigint").alias("src_year"), F.lit(month).cast("bigint").alias("src_month"))
+    return rows.select(
+        "*", F.lit(year).cast("bigint").alias("src_year"), F.lit(month).cast("bigint").alias("src_month")
+    )
 
 
 def load_month(
