@@ -80,7 +80,7 @@ def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir)
 
 
-def monthly_counts_stream(
+def start_monthly_counts(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType | str,
@@ -88,13 +88,11 @@ def monthly_counts_stream(
     checkpoint_dir: str,
     ts: str = "tpep_pickup_datetime",
     max_files_per_batch: int | None = None,
-) -> None:
-    """Keeps ``(year_num, year_month, record_count)`` per pickup month up to date.
+) -> StreamingQuery:
+    """Starts updating the per-month counts with the files not yet counted; returns the query.
 
-    A streaming aggregate over the arriving files; its state (one row per month) lives
-    in the checkpoint, so each file counts exactly once across stops and restarts. After
-    each micro-batch the complete counts are written to ``counts_dir/batch_id=<n>``
-    (overwritten if the batch is retried); :func:`read_monthly_counts` reads the latest.
+    It stops by itself once every file present at its start is counted; stopping it
+    earlier loses nothing, since the next start resumes from the checkpoint.
     """
     year, month = year_month_of(ts)
     counts = (
@@ -106,13 +104,32 @@ def monthly_counts_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{counts_dir.rstrip('/')}/batch_id={batch_id}")
 
-    query = (
+    return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def monthly_counts_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType | str,
+    counts_dir: str,
+    checkpoint_dir: str,
+    ts: str = "tpep_pickup_datetime",
+    max_files_per_batch: int | None = None,
+) -> None:
+    """Keeps ``(year_num, year_month, record_count)`` per pickup month up to date.
+
+    A streaming aggregate over the arriving files; its state (one row per month) lives
+    in the checkpoint, so each file counts exactly once across stops and restarts. After
+    each micro-batch the complete counts are written to ``counts_dir/batch_id=<n>``
+    (overwritten if the batch is retried); :func:`read_monthly_counts` reads the latest.
+    """
+    query = start_monthly_counts(spark, source_dir, schema, counts_dir, checkpoint_dir, ts, max_files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -189,3 +189,24 @@ def test_ingest_resumes_after_a_stop(spark, work_dir):
     ingest_new_files(spark, src, schema, out, ck, max_files_per_batch=1)
     ingest_new_files(spark, src, schema, out, ck)
     assert read_ingested(spark, out).count() == 10 + 11 + 12 + 13
+
+
+def test_monthly_counts_resume_after_a_stop(spark, work_dir):
+    import time
+
+    from farebox.streaming import start_monthly_counts
+
+    src, out, ck = (os.path.join(work_dir, n) for n in ("src", "counts", "ck"))
+    os.makedirs(src)
+    schema = "pickup_datetime timestamp_ntz, PUlocationID bigint"
+    for i, p in enumerate(("2019-01", "2019-02", "2019-03")):
+        _month_file(src, "fhv", p, 3 + i)
+    query = start_monthly_counts(spark, src, schema, out, ck, ts="pickup_datetime", max_files_per_batch=1)
+    deadline = time.time() + 60
+    while query.isActive and not query.recentProgress and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    monthly_counts_stream(spark, src, schema, out, ck, ts="pickup_datetime", max_files_per_batch=1)
+    monthly_counts_stream(spark, src, schema, out, ck, ts="pickup_datetime")
+    got = sorted(tuple(r) for r in read_monthly_counts(spark, out).collect())
+    assert got == [(2019, 1, 3), (2019, 2, 4), (2019, 3, 5)]
