@@ -19,6 +19,8 @@ which also makes a retried task (after a lost executor) produce the same ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,7 @@ def with_row_index(
     df: DataFrame,
     name: str = "index",
     *,
+    order_by: Sequence[str] | None = None,
     file_column: str | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -48,9 +51,25 @@ def with_row_index(
     shuffle in between. The source file is taken from ``file_column`` when given, else
     from the scan's ``_metadata.file_path``; a frame that is not a file scan is indexed
     in partition order. Filtered-out rows take no position.
+
+    With ``order_by`` the position follows those columns instead (ascending, nulls
+    first): rows are range-partitioned on them and sorted within each partition, so no
+    task sorts more than its range. Rows with equal keys keep their input order, which
+    is also the last sort key, so a key shared by a large share of the rows is split
+    over several tasks rather than sorted in one. The partition count is fixed
+    (``spark.sql.shuffle.partitions``) so both passes see the same partitions.
     """
-    path = F.col(file_column) if file_column else _scan_file_path(df)
-    cols = [c for c in df.columns if c != file_column]
+    if order_by:
+        cols = list(df.columns)
+        keys = [F.col(f"`{c}`") for c in order_by] + [F.col("_ri_input")]
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = df.select("*", F.monotonically_increasing_id().alias("_ri_input")).repartitionByRange(parts, *keys)
+        df = ranged.sortWithinPartitions(*keys)
+        path = F.lit("")
+        file_column = None
+    else:
+        path = F.col(file_column) if file_column else _scan_file_path(df)
+        cols = [c for c in df.columns if c != file_column]
     tagged = df.select(
         *[F.col(f"`{c}`") for c in cols],
         path.alias("_ri_file"),
@@ -68,7 +87,7 @@ def with_row_index(
         F.coalesce(F.sum("_ri_rows").over(before), F.lit(0)).alias("_ri_offset"),
     )
 
-    files = df.inputFiles()
+    files = [] if order_by else df.inputFiles()
     segments_bound = len(files) + df.rdd.getNumPartitions()
     mean_path = sum(len(f) for f in files) / len(files) if files else 0
     estimate = segments_bound * (mean_path + 3 * 8 + 16)

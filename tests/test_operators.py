@@ -35,7 +35,7 @@ def _write_files(folder: str, sizes: list[int]) -> list[tuple[str, int]]:
     out, start = [], 0
     for i, n in enumerate(sizes):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(pa.table({"v": list(range(start, start + n))}), path, row_group_size=97)
+        pq.write_table(pa.table({"v": pa.array(range(start, start + n), pa.int64())}), path, row_group_size=97)
         out.append((path, start))
         start += n
     return out
@@ -236,3 +236,17 @@ def test_row_index_matches_brute_force_positions(spark, sizes, keep_every):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     kept = [v for v in range(sum(sizes)) if v % keep_every == 0]
     assert got == list(enumerate(kept))
+
+
+def test_row_index_by_order_columns_spreads_a_hot_key(spark, work_dir):
+    # Made-up keys for the test: a third of the rows share one key, the rest are distinct.
+    rows = [(7, i) for i in range(300)] + [(k, 1000 + k) for k in range(100, 700)]
+    path = os.path.join(work_dir, "keys.parquet")
+    spark.createDataFrame(rows, "k long, seq long").repartition(5).write.parquet(path)
+    df = spark.read.parquet(path)
+    got = with_row_index(df, order_by=["k"]).collect()
+    assert sorted(r["index"] for r in got) == list(range(900))
+    by_index = [r.k for r in sorted(got, key=lambda r: r["index"])]
+    assert by_index == sorted(r[0] for r in rows)
+    hot = sorted(r["index"] for r in got if r.k == 7)
+    assert hot == list(range(hot[0], hot[0] + 300))
