@@ -210,3 +210,17 @@ def test_monthly_counts_resume_after_a_stop(spark, work_dir):
     monthly_counts_stream(spark, src, schema, out, ck, ts="pickup_datetime")
     got = sorted(tuple(r) for r in read_monthly_counts(spark, out).collect())
     assert got == [(2019, 1, 3), (2019, 2, 4), (2019, 3, 5)]
+
+
+def test_read_feed_names_each_rows_file(spark, work_dir):
+    from farebox.sources.tables import read_feed
+
+    _month_file(work_dir, "fhv", "2019-01", 2)
+    _month_file(work_dir, "fhv", "2019-02", 3)
+    feed = read_feed(spark, work_dir)
+    got = sorted((r.src_file, r["count"]) for r in feed.groupBy("src_file").count().collect())
+    assert got == [("fhv_tripdata_2019-01.parquet", 2), ("fhv_tripdata_2019-02.parquet", 3)]
+    lake_like = spark.createDataFrame([("x.parquet",)], "src_file string")
+    path = os.path.join(work_dir, "kept.parquet")
+    lake_like.write.parquet(path)
+    assert [r.src_file for r in read_feed(spark, path).collect()] == ["x.parquet"]
