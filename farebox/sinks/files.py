@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from farebox.sources.csv import scan_csv
 
+# Partition columns of the lake: the year and month of each row's source file.
+PERIOD_COLUMNS = ("src_year", "src_month")
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -58,9 +61,6 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, multiline: bool = Tr
     scan_csv(spark, src, infer=True, multiline=multiline).write.mode("overwrite").parquet(dst)
 
 
-PERIOD_COLUMNS = ("src_year", "src_month")
-
-
 def read_lake(spark: SparkSession, path: str, period_columns: Sequence[str] = PERIOD_COLUMNS) -> DataFrame:
     """Reads a partitioned lake folder; period partition columns come back as ``bigint``.
 
