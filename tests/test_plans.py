@@ -92,3 +92,26 @@ def test_day_filter_also_uses_a_date_column_when_present(spark, work_dir):
     df = trips.trips_on_day(spark.read.parquet(path), "2021-01-15")
     assert "EqualTo(pickup_date,2021-01-15)" in plan_of(df)
     assert df.first().trip_count == 1
+
+
+def test_a_month_filter_on_a_feed_reads_only_that_files_splits(spark, work_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from farebox.plans.loads import month_rows
+    from farebox.sources.tables import read_feed
+
+    for m in range(1, 13):
+        pq.write_table(pa.table({"x": pa.array(range(1000), pa.int64())}),
+                       os.path.join(work_dir, f"yellow_tripdata_2019-{m:02d}.parquet"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        whole = spark.read.parquet(work_dir).rdd.getNumPartitions()
+        one_file = spark.read.parquet(os.path.join(work_dir, "yellow_tripdata_2019-03.parquet")).rdd.getNumPartitions()
+        month = month_rows(read_feed(spark, work_dir), "2019-03")
+        assert month.rdd.getNumPartitions() == one_file < whole
+        assert month.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
