@@ -34,7 +34,6 @@ from farebox.sinks.tables import (
 )
 from farebox.sources.csv import csv_header, scan_csv
 from farebox.sources.fetch import fetch_files
-from farebox.sources.footers import parquet_footers
 
 # Column types of the yellow-cab feed, used to type its comma-separated export.
 YELLOW_TYPES: dict[str, T.DataType] = {
@@ -72,9 +71,11 @@ def _paths(sources: str | Sequence[str]) -> list[str]:
 def indexed_trips(spark: SparkSession, sources: str | Sequence[str],
                   timestamp_columns: Sequence[str] = YELLOW_TIMESTAMPS) -> DataFrame:
     """Parquet trip files with a leading gapless ``index`` and zone-less timestamps."""
-    df = spark.read.parquet(*_paths(sources))
-    # Every footer must be readable before anything is written (a plan reads only one).
-    parquet_footers(spark, df.inputFiles())
+    paths = _paths(sources)
+    # Every footer must be readable before anything is written (a plan reads only one):
+    # merging the schemas reads all footers in one distributed job on the executors.
+    spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    df = spark.read.parquet(*paths)
     present = [c for c in timestamp_columns if c in df.columns]
     return parse_timestamps(with_row_index(df), present)
 
@@ -86,7 +87,7 @@ def load_trips(spark: SparkSession, sources: str | Sequence[str], target: Target
     Columns: ``index`` (0-based position, files in path order, rows in file order,
     no gaps), then every source column unchanged. A missing source, or a file whose
     footer cannot be read, fails before the target is touched (every footer is read
-    first, by the executors). A rerun replaces the table.
+    first, by the executors, when the schemas are merged). A rerun replaces the table.
     """
     replace_table(indexed_trips(spark, sources, timestamp_columns), target)
     return read_target(spark, target)
