@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import mixing, packing, quality
+from farebox.llm import jaccard_join, mixing, packing, quality, token_store, top_k, url_rules
 from farebox.llm.tables import stored
+from farebox.session import new_work_path
 from farebox.sources.tables import read_table
 
 
@@ -41,3 +42,37 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     pieces, places = packing.packed_documents(docs, _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
     digests = pieces.select("piece_id", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return digests.join(places, "piece_id").drop("piece_id")
+
+
+#: The web addresses that the crawl may and may not use.
+URL_RULES = (
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest rule that fits each page's address, and its verdict."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, url_rules.rule_table(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors by inner product for every hundredth vector."""
+    return top_k.exact_top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def token_store_digest(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents into a token store, reads it back and sums up what it holds."""
+    folder = new_work_path(spark, "token-store")
+    token_store.write_store(read_table(spark, tables_dir, "documents"), folder, _tokenizer(tokenizer_dir, "byte_bpe_50k.json"))
+    return token_store.read_store(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's set size and its group of near-duplicates."""
+    return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"))
