@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import jaccard_join, mixing, packing, quality, token_store, top_k, url_rules
+from farebox.llm import jaccard_join, licenses, line_dedup, mixing, packing, quality, token_store, top_k, toxicity, url_rules
 from farebox.llm.tables import stored
 from farebox.session import new_work_path
 from farebox.sources.tables import read_table
@@ -76,3 +76,22 @@ def token_store_digest(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's set size and its group of near-duplicates."""
     return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has."""
+    return line_dedup.remove_repeated_chunks(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score and toxic words. A quarter of the ids is held out from training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.template_table(spark))

@@ -20,23 +20,23 @@ CHUNK_LINES = 3
 LONG = 200
 
 
-def with_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``chunks``: the text's runs of lines. Joined with line feeds they give the text back."""
-    lined = docs.withColumn("lines", F.split(text, "\n", -1))
-    marked = lined.withColumn("marks", F.transform("lines", lambda l: F.struct(F.xxhash64(l).alias("hash"), (F.length(l) >= LONG).alias("long"))))
+def chunks_of(text: Column) -> Column:
+    """The text's runs of lines; joined with line feeds they give the text back.
 
-    def begins(i: Column) -> Column:
-        mark, before = F.get("marks", i - 1), F.get("marks", i - 2)
-        rolling = F.shiftrightunsigned(before["hash"], 1).bitwiseXOR(mark["hash"])
-        return (i == 1) | mark["long"] | before["long"] | (F.pmod(rolling, F.lit(CHUNK_LINES)) == 0)
-
-    started = marked.withColumn("starts", F.filter(F.sequence(F.lit(1), F.size("marks")), begins))
+    Every line gets a first character that says whether it begins a chunk, so that one split
+    parts the chunks. All steps are linear in the text, also where Spark merges expressions.
+    """
+    lines = F.split(text, "\n", -1)
+    marks = F.transform(lines, lambda l: F.struct(F.xxhash64(l).alias("hash"), (F.length(l) >= LONG).alias("long")))
+    before = F.concat(F.slice(marks, 1, 1), F.slice(marks, 1, F.greatest(F.size(marks) - 1, F.lit(0))))
 
-    def chunk(start: Column, k: Column) -> Column:
-        after = F.coalesce(F.get("starts", k + 1), F.size("lines") + 1)
-        return F.array_join(F.slice("lines", start, after - start), "\n")
+    def begins(mark: Column, last: Column) -> Column:
+        rolling = F.shiftrightunsigned(last["hash"], 1).bitwiseXOR(mark["hash"])
+        return F.when(mark["long"] | last["long"] | (F.pmod(rolling, F.lit(CHUNK_LINES)) == 0), "\x01").otherwise("\x02")
 
-    return started.withColumn("chunks", F.transform("starts", chunk)).drop("lines", "marks", "starts")
+    marked = F.array_join(F.zip_with(lines, F.zip_with(marks, before, begins), lambda l, m: F.concat(m, l)), "\n")
+    parts = F.split(F.substr(marked, F.lit(2)), "\n\x01", -1)
+    return F.transform(parts, lambda c: F.replace(c, F.lit("\n\x02"), F.lit("\n")))
 
 
 def chunk_key(chunk: Column) -> Column:
@@ -48,8 +48,9 @@ def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.8) -> DataFram
     """The documents with repeated chunks taken out, and ``removed_chars``.
 
     Needs ``doc_id`` and ``text``; other columns may have any name, except that one named
-    ``removed_chars`` is replaced. Of equal chunks of at least ``LONG`` characters the one in the
-    smallest ``doc_id`` stays, and within a document the first. A document that would lose more
+    ``removed_chars`` is replaced. Of equal chunks of at least ``LONG`` characters in
+    several documents those in the smallest ``doc_id`` stay; repeats within one document are no
+    matter of this step. A document that would lose more
     than ``copy_share`` of its characters is a copy of others rather than a text with a shared
     passage; it stays whole, for near-duplicate removal to judge. Null and empty texts and rows
     without an id pass unchanged, repeated rows are treated alike, and an empty table gives an
@@ -59,17 +60,17 @@ def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.8) -> DataFram
     documents arrives as one row per task.
     """
     rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_chars")]).alias("row"))
-    exploded = with_chunks(docs.where("doc_id is not null").select("doc_id", "text")).select("doc_id", F.explode("chunks").alias("chunk")).where(F.length("chunk") >= LONG)
+    known = docs.where("doc_id is not null")
+    # An outer explode, as Spark would compute the chunks a second time to filter for an inner one.
+    exploded = known.select("doc_id", F.explode_outer(chunks_of(F.col("text"))).alias("chunk")).where(F.length("chunk") >= LONG)
     repeated = exploded.groupBy("chunk").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     repeated = stored(repeated.select(chunk_key(F.col("chunk")).alias("key"), "first_id"), "repeated-chunks")
     places = exploded.select("doc_id", chunk_key(F.col("chunk")).alias("key"))
-    lost = places.join(repeated, "key").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("key").alias("lost"))
+    lost = places.join(repeated, "key").where("doc_id > first_id").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("key").alias("lost"))
 
-    joined = with_chunks(rows.join(lost.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"), "left").drop("of"))
-    keyed = joined.withColumn("keys", F.transform("chunks", chunk_key))
-    again = lambda key, i: (key["n"] >= LONG) & (F.coalesce(F.array_contains("lost", key), F.lit(False)) | (F.array_position("keys", key) <= i))
-    kept = F.filter("chunks", lambda c, i: ~again(F.get("keys", i), i))
-    cleaned = keyed.withColumn("cleaned", F.array_join(kept, "\n"))
+    joined = rows.join(lost, F.col("doc_id") == F.col("of"), "left")
+    kept = F.filter(chunks_of(F.col("text")), lambda c: ~((F.length(c) >= LONG) & F.array_contains("lost", chunk_key(c))))
+    cleaned = joined.withColumn("cleaned", F.when(F.col("lost").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
     removed = F.length("text") - F.length("cleaned")
     changed = cleaned.withColumn("removed_chars", F.when(removed <= copy_share * F.length("text"), removed).otherwise(0))
     out = changed.withColumn("text", F.when(F.col("removed_chars") > 0, F.col("cleaned")).otherwise(F.col("text")))
