@@ -18,6 +18,8 @@ from farebox.plans import feeds as _feeds
 from farebox.plans import lake as _lake
 from farebox.plans import loads as _loads
 from farebox.plans import quality as _quality
+from farebox.plans import revenue as _revenue
+from farebox.plans import travel_times as _travel_times
 from farebox.plans import trips as _trips
 from farebox.session import new_table_name, new_work_path
 from farebox.sinks.files import parquet_to_csv as _parquet_to_csv
@@ -147,6 +149,15 @@ def negative_amounts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.negative_amounts_by_file(_all_feeds(spark, tables_dir))
 
 
+def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cabs = {spec: df for spec, df in _all_feeds(spark, tables_dir).items() if spec.total}
+    return _revenue.monthly_zone_revenue(cabs, _zones(spark, tables_dir))
+
+
+def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _travel_times.route_travel_times(_feeds.union_trip_feeds(_all_feeds(spark, tables_dir)))
+
+
 def trip_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.trip_duration_profile(_yellow(spark, tables_dir))
 
@@ -229,7 +240,7 @@ def parquet_to_csv(spark: SparkSession, tables_dir: str, dst: str | None = None)
     src = f"{tables_dir.rstrip('/')}/yellow_trips.parquet"
     dst = dst or new_work_path(spark, "yellow_trips_csv")
     _parquet_to_csv(spark, src, dst)
-    return scan_csv(spark, dst, schema=spark.read.parquet(src).schema, multiline=True)
+    return scan_csv(spark, dst, schema=spark.read.parquet(src).schema, multiline=True, null_text="\x00")
 
 
 def publish_external(spark: SparkSession, tables_dir: str, lake_root: str | None = None,

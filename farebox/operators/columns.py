@@ -47,6 +47,11 @@ def normalize_nulls(
     return df.select(*[null_if_token(q(c), tokens).alias(c) if c in names else q(c) for c in df.columns])
 
 
+# What counts as a number and as a timestamp; casts alone also take suffixes, zones and parts of dates.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+
+
 def _parsed_or_fail(text: Column, parsed: Column, what: str) -> Column:
     """``parsed``, failing the job where non-null ``text`` did not parse (whatever the ANSI setting)."""
     return F.when(
@@ -62,11 +67,16 @@ def parse_number(text: Column, to: T.DataType) -> Column:
     on a fractional value such as ``9.5``.
     """
     trimmed = F.trim(text)
+    number = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed)
     if isinstance(to, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        as_double = _parsed_or_fail(text, trimmed.try_cast("double"), "number")
-        whole = F.when(as_double == F.floor(as_double), as_double.try_cast(to))
+        # Digits go straight to the whole type: a double holds only 53 bits of them.
+        as_double = number.try_cast("double")
+        whole = F.coalesce(
+            F.regexp_replace(number, r"[.]0*$", "").try_cast(to),
+            F.when(as_double == F.floor(as_double), as_double.try_cast(to)),
+        )
         return _parsed_or_fail(text, whole, f"whole number of type {to.simpleString()}")
-    return _parsed_or_fail(text, trimmed.try_cast(to), f"number of type {to.simpleString()}")
+    return _parsed_or_fail(text, number.try_cast(to), f"number of type {to.simpleString()}")
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -74,7 +84,8 @@ def parse_timestamp(text: Column) -> Column:
 
     Surrounding spaces are ignored and microseconds kept. Unparseable text fails the job.
     """
-    return _parsed_or_fail(text, F.trim(text).try_cast("timestamp_ntz"), "timestamp")
+    trimmed = F.trim(text)
+    return _parsed_or_fail(text, F.when(trimmed.rlike(TIMESTAMP_PATTERN), trimmed.try_cast("timestamp_ntz")), "timestamp")
 
 
 def parse_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:

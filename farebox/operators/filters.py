@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from farebox.functions.dates import day_range
 
 
-def filter_day(df: DataFrame, ts: str, day: str | _dt.date, date_column: str = "pickup_date") -> DataFrame:
+def filter_day(df: DataFrame, ts: str, day: str | _dt.date, date_column: str | None = None) -> DataFrame:
     """Rows whose ``ts`` falls on calendar ``day``; null timestamps never match.
 
     Written as a half-open timestamp range pushed to the reader. A pushed filter on a
-    zone-less timestamp does not skip Parquet row groups, so when the data also carries
-    the day as a ``date`` column (``date_column``, as the curated table does) the same
-    day is filtered there too, and row groups of other days are skipped.
+    zone-less timestamp does not skip Parquet row groups. Where the data also carries the
+    day of ``ts`` as a ``date`` column (as the curated table does for pickups), name it in
+    ``date_column``: the same day is filtered there too, and row groups of other days are
+    skipped.
     """
     cond = day_range(ts, day)
-    if date_column in df.columns:
+    if date_column:
         day_value = day if isinstance(day, _dt.date) else _dt.date.fromisoformat(day)
         cond = cond & (F.col(date_column) == F.lit(day_value))
     return df.where(cond)

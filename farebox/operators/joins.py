@@ -45,13 +45,12 @@ def lookup_join(
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` equals the column's maximum; every tie is kept.
 
-    ``NaN`` is read as missing. The maximum is a one-row aggregate (partial per task,
-    one final row), so the semi-join broadcasts exactly one row. Empty if every value
-    is missing.
+    ``NaN`` is read as missing. The maximum is a scalar subquery, so once it is known the
+    scan itself filters on it and decodes whole rows only where a row group can hold it.
+    Empty if every value is missing.
     """
-    value = nan_as_null(F.col(column))
-    top = df.agg(F.max(value).alias("_max_value"))
-    return df.join(F.broadcast(top), value == F.col("_max_value"), "left_semi")
+    top = df.agg(F.max(nan_as_null(F.col(column)))).scalar()
+    return df.where(F.col(column) == top)
 
 
 def nan_as_null(c: Column) -> Column:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.dates import file_period, month_range, period_start_ts, year_month_of
+from farebox.functions.dates import file_period, month_range, year_month_of
 
 
 @dataclass(frozen=True)
@@ -110,28 +110,20 @@ GROUP BY 1, 2, 3
 def stray_rows_by_file(feeds: Mapping[FeedSpec, DataFrame]) -> DataFrame:
     """``(dataset, src_file, rows, stray_rows, earliest, latest)`` per monthly file.
 
-    A stray row's pickup is null or outside ``[first day of the file's month, first day
-    of the next month)``. One aggregate per file with partial aggregation per task.
+    A stray row's pickup is null or outside the month that the file's name states. Rows are
+    first counted per file and pickup month, in every task; names are parsed for those few
+    counts only.
     """
-    parts = []
-    for spec, df in feeds.items():
-        start = period_start_ts(file_period("src_file"))
-        end = period_start_ts(F.add_months(file_period("src_file"), 1))
-        ts = F.col(spec.pickup)
-        inside = (ts >= start) & (ts < end)
-        parts.append(
-            df.select(
-                _dataset(spec),
-                F.col("src_file"),
-                ts.alias("_ts"),
-                F.when(inside, 0).otherwise(1).alias("_stray"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts).groupBy("dataset", "src_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("_stray").cast("bigint").alias("stray_rows"),
-        F.min("_ts").alias("earliest"),
-        F.max("_ts").alias("latest"),
+    parts = [df.select(_dataset(spec), "src_file", F.col(spec.pickup).alias("_ts")) for spec, df in feeds.items()]
+    by_month = reduce(DataFrame.unionByName, parts).groupBy(
+        "dataset", "src_file", F.year("_ts").alias("_year"), F.month("_ts").alias("_month")
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.min("_ts").alias("_first"), F.max("_ts").alias("_last"))
+    inside = (F.col("_year") == F.year(file_period("src_file"))) & (F.col("_month") == F.month(file_period("src_file")))
+    return by_month.groupBy("dataset", "src_file").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum(F.when(inside, 0).otherwise(F.col("_rows"))).cast("bigint").alias("stray_rows"),
+        F.min("_first").alias("earliest"),
+        F.max("_last").alias("latest"),
     )
 
 
@@ -158,15 +150,15 @@ def feed_coverage(
 
     The expected months come from exploding a month sequence per dataset (no join of
     every dataset with every month). Expected months (0 rows) and the months the files
-    name (their row counts, partial per task) are combined by a union and one
+    name (row counts per file, whose names are parsed afterwards) are combined by a union and one
     aggregate, with no join. A month inside the range with ``rows`` 0 is a missing file.
     """
     present = reduce(
         DataFrame.unionByName,
-        [df.select(_dataset(spec), file_period("src_file").alias("period")) for spec, df in feeds.items()],
-    ).where(F.col("period").isNotNull()).select(
-        "dataset", "period", F.lit(False).alias("expected"), F.lit(1).cast("bigint").alias("rows")
-    )
+        [df.select(_dataset(spec), "src_file") for spec, df in feeds.items()],
+    ).groupBy("dataset", "src_file").agg(F.count(F.lit(1)).alias("rows")).select(
+        "dataset", file_period("src_file").alias("period"), F.lit(False).alias("expected"), "rows"
+    ).where(F.col("period").isNotNull())
     names = spark.createDataFrame([(spec.dataset,) for spec in feeds], "dataset string")
     expected = names.select(
         "dataset",

@@ -16,51 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import FILE_PERIOD_PATTERN, file_month, file_year
-from farebox.operators.schema import union_widened
 from farebox.plans.loads import copy_to_lake
 from farebox.sinks.files import PERIOD_COLUMNS, read_lake, write_lake
 from farebox.sinks.tables import register_csv_table, register_parquet_table
 from farebox.sources.csv import scan_csv
+from farebox.sources.drift import read_drifted_months
 from farebox.sources.fetch import fetch_files
 from farebox.sources.footers import parquet_footers
 
 DEFAULT_EXTERNAL_TABLE = "trips_data_all.external_yellow_tripdata"
 DEFAULT_ZONES_TABLE = "trips_data_all.zones"
 FILE_COLUMN = "_landed_file"
-
-
-def read_drifted_months(
-    spark: SparkSession,
-    paths: Sequence[str],
-    source_column: str = "src_file",
-    file_column: str | None = None,
-    footers: dict[str, tuple[str, int]] | None = None,
-) -> DataFrame:
-    """Reads monthly Parquet files whose column types or column sets differ, losing no row.
-
-    Files are grouped by schema (footers only), each group is read with one scan, and
-    the groups are combined by name with widened types (bigint and double become
-    double); a column a file lacks is null for its rows. Fails only when some column's
-    types cannot be widened. Rows without ``source_column`` get their file name there;
-    with ``file_column`` every row also carries its file name in that column.
-    ``footers`` (from :func:`~farebox.sources.footers.parquet_footers`) saves reading the footers again.
-    """
-    if not paths:
-        raise ValueError("no files to read")
-    footers = footers or parquet_footers(spark, paths)
-    groups: dict[str, list[str]] = {}
-    for path in sorted(paths):
-        groups.setdefault(footers[path][0], []).append(path)
-    frames = []
-    for group in groups.values():
-        df = spark.read.parquet(*group)
-        extra = []
-        if source_column not in df.columns:
-            extra.append(F.col("_metadata.file_name").alias(source_column))
-        if file_column:
-            extra.append(F.col("_metadata.file_name").alias(file_column))
-        frames.append(df.select("*", *extra) if extra else df)
-    return union_widened(frames)
+ZONES_FILE = "taxi_zone_lookup.csv"
 
 
 def _period_key(file_name: str) -> int:
@@ -150,9 +117,10 @@ def publish_zones_external(
     """Lands the zone lookup CSV unchanged in ``raw/zones/`` and declares a CSV table over it.
 
     Column types are detected from the landed file (integers widened to ``bigint``);
-    text stays as written, an empty field is null. Returns the table.
+    text stays as written, an empty field is null. The file always lands under one name, so
+    a new file replaces the last one. Returns the table.
     """
-    copy = copy_to_lake(spark, source, lake_root, folder="raw/zones")
+    copy = copy_to_lake(spark, source, lake_root, folder="raw/zones", name=ZONES_FILE)
     folder = copy.rsplit("/", 1)[0]
     schema = scan_csv(spark, folder, infer=True, multiline=True).schema
     return register_csv_table(spark, table, folder, schema)

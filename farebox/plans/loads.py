@@ -33,6 +33,7 @@ from farebox.sinks.tables import (
     table_name,
 )
 from farebox.sources.csv import csv_header, scan_csv
+from farebox.sources.drift import merged_scan, read_drifted_months
 from farebox.sources.fetch import fetch_files
 
 # Column types of the yellow-cab feed, used to type its comma-separated export.
@@ -70,14 +71,21 @@ def _paths(sources: str | Sequence[str]) -> list[str]:
 
 def indexed_trips(spark: SparkSession, sources: str | Sequence[str],
                   timestamp_columns: Sequence[str] = YELLOW_TIMESTAMPS) -> DataFrame:
-    """Parquet trip files with a leading gapless ``index`` and zone-less timestamps."""
+    """Parquet trip files with a leading gapless ``index`` and zone-less timestamps.
+
+    Every column that any file has is there, null where a file lacks it and with the type that
+    holds all files' values.
+    """
     paths = _paths(sources)
-    # Every footer must be readable before anything is written (a plan reads only one):
-    # merging the schemas reads all footers in one distributed job on the executors.
-    spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    df = spark.read.parquet(*paths)
-    present = [c for c in timestamp_columns if c in df.columns]
-    return parse_timestamps(with_row_index(df), present)
+    df = merged_scan(spark, *paths)
+    if df is not None:
+        indexed = with_row_index(df)
+    else:
+        split = ("_split_file", "_split_start")
+        files = spark.read.parquet(*paths).inputFiles()
+        indexed = with_row_index(read_drifted_months(spark, files, source_column=None, split_columns=split), split_columns=split)
+    present = [c for c in timestamp_columns if c in indexed.columns]
+    return parse_timestamps(indexed, present)
 
 
 def load_trips(spark: SparkSession, sources: str | Sequence[str], target: Target,
@@ -85,9 +93,8 @@ def load_trips(spark: SparkSession, sources: str | Sequence[str], target: Target
     """Full refresh of a trip table from Parquet files; returns the table read back.
 
     Columns: ``index`` (0-based position, files in path order, rows in file order,
-    no gaps), then every source column unchanged. A missing source, or a file whose
-    footer cannot be read, fails before the target is touched (every footer is read
-    first, by the executors, when the schemas are merged). A rerun replaces the table.
+    no gaps), then every column of any source file. A missing or unreadable source fails
+    the job and leaves the old table as it was. A rerun replaces the table.
     """
     replace_table(indexed_trips(spark, sources, timestamp_columns), target)
     return read_target(spark, target)
@@ -106,13 +113,13 @@ def load_trips_from_csv(
     Every field is read as text, so nothing is guessed: null tokens become null,
     numbers and timestamps are parsed ignoring surrounding spaces (timestamps with a
     space or ``T`` and up to six fraction digits), strings keep their text, and any text
-    that still does not parse fails the job. The target is created empty with the
+    that still does not parse fails the job, as does a line with too few or too many fields. The target is created empty with the
     typed schema, then the rows are appended (database inserts in ``batch_rows``
     batches) without deduplication. ``index`` is the 0-based input position. Large
     exports are split across tasks by line; pass ``multiline`` if quoted fields hold
     line breaks.
     """
-    text = scan_csv(spark, source, multiline=multiline)
+    text = scan_csv(spark, source, multiline=multiline, strict=True)
     typed = type_text_columns(with_row_index(text), types or YELLOW_TYPES)
     create_empty_table(typed, target)
     append_table(typed, target, batch_rows)
@@ -143,9 +150,9 @@ def load_zones(spark: SparkSession, source: str, target: Target, lake_root: str
     return read_target(spark, target)
 
 
-def copy_to_lake(spark: SparkSession, source: str, lake_root: str, folder: str = "raw") -> str:
-    """Copies one file unchanged into ``<lake_root>/<folder>/``; returns the copy's path."""
-    name = source.rstrip("/").rsplit("/", 1)[-1]
+def copy_to_lake(spark: SparkSession, source: str, lake_root: str, folder: str = "raw", name: str | None = None) -> str:
+    """Copies one file unchanged into ``<lake_root>/<folder>/``, under its own name or ``name``; returns the copy's path."""
+    name = name or source.rstrip("/").rsplit("/", 1)[-1]
     url = source if "://" in source else f"file://{source}"
     manifest = spark.createDataFrame([(url, f"{folder}/{name}")], "url string, key string")
     return fetch_files(spark, manifest, lake_root).first()["path"]
@@ -234,7 +241,9 @@ def load_month(
 def month_periods(feed: DataFrame, source_column: str = "src_file") -> list[str]:
     """The ``yyyy-MM`` periods named by the feed's files (one small aggregate, sorted)."""
     found = (
-        feed.select(F.format_string("%04d-%02d", file_year(source_column), file_month(source_column)).alias("p"),
+        feed.select(source_column)
+        .distinct()
+        .select(F.format_string("%04d-%02d", file_year(source_column), file_month(source_column)).alias("p"),
                     file_year(source_column).alias("y"))
         .where(F.col("y").isNotNull())
         .select("p")
@@ -306,14 +315,15 @@ def curate_trips(trips: DataFrame, zones: DataFrame, target: Target | LakePath,
     By default rows are rebalanced by period before writing, so each task writes few
     files, and adaptive execution splits a period holding a large share of the rows over
     many tasks; ``rebalance=False`` skips that shuffle when each task holds one period.
-    Each task sorts its rows by ``pickup_date`` (no shuffle) before writing, so a query
+    Each task sorts its rows by period and ``pickup_date`` (no shuffle), which is the order
+    that a partitioned write keeps, so a query
     filtering on ``pickup_date`` skips row groups by their statistics; a pushed filter
     on the zone-less pickup timestamp does not skip Parquet data.
     """
     curated = curated_trips(trips, zones)
     if rebalance:
         curated = curated.hint("rebalance", *PERIOD_COLUMNS)
-    curated = curated.sortWithinPartitions("pickup_date")
+    curated = curated.sortWithinPartitions(*PERIOD_COLUMNS, "pickup_date")
     overwrite_partitions(curated, target, PERIOD_COLUMNS)
 
 

@@ -37,9 +37,14 @@ DEFAULT_ORIGIN_DAY = "2021-01-14"
 # ---------------------------------------------------------------- counts by time
 
 
+def _on_pickup_day(trips: DataFrame, ts: str, day: str | _dt.date) -> DataFrame:
+    """Rows of one day; curated trips also carry the day of the pickup, which skips more data."""
+    return filter_day(trips, ts, day, "pickup_date" if ts == PICKUP and "pickup_date" in trips.columns else None)
+
+
 def trips_on_day(trips: DataFrame, day: str | _dt.date = DEFAULT_DAY, ts: str = PICKUP) -> DataFrame:
     """``trip_count``: trips whose pickup lies in ``[day 00:00, day+1 00:00)``; one row, 0 if none."""
-    return filter_day(trips, ts, day).agg(F.count(F.lit(1)).alias("trip_count"))
+    return _on_pickup_day(trips, ts, day).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
 TRIPS_ON_DAY_SQL = f"""
@@ -182,25 +187,13 @@ def popular_destinations(
     origin_ids = _zone_ids_named(zones, origin)
     if is_small(origin_ids, MAX_ZONE_ROWS):
         origin_ids = F.broadcast(origin_ids)
-    picked = filter_day(trips, ts, day).join(origin_ids, F.col(PU) == F.col("_origin_id"), "left_semi")
+    picked = _on_pickup_day(trips, ts, day).join(origin_ids, F.col(PU) == F.col("_origin_id"), "left_semi")
     by_id = picked.groupBy(DO).agg(F.count(F.lit(1)).alias("_n"))
     named = enrich_zones(by_id, zones, pickup_id=None, dropoff_id=DO)
     counts = named.groupBy("dropoff_zone").agg(F.sum("_n").alias("trip_count"))
     return order_by_metric(counts, "trip_count", nulls_first=False)
 
 
-POPULAR_DESTINATIONS_SQL = f"""
-WITH z AS ({ZONE_NAMES_SQL})
-SELECT drp.zone AS dropoff_zone, count(*) AS trip_count
-FROM yellow_trips y
-LEFT JOIN z drp ON y.DOLocationID = drp.LocationID
-LEFT JOIN z pu ON y.PULocationID = pu.LocationID
-WHERE pu.zone = '{DEFAULT_ORIGIN}' AND CAST(y.{PICKUP} AS DATE) = DATE '{DEFAULT_ORIGIN_DAY}'
-GROUP BY drp.zone
-ORDER BY trip_count DESC
-"""
-
-
 def top_destination(
     trips: DataFrame,
     zones: DataFrame,
@@ -216,13 +209,6 @@ def top_destination(
     return top_k(popular_destinations(trips, zones, origin, day, ts), "trip_count", ["dropoff_zone"], 1)
 
 
-TOP_DESTINATION_SQL = f"""
-SELECT * FROM ({POPULAR_DESTINATIONS_SQL.replace("ORDER BY trip_count DESC", "")}) d
-ORDER BY trip_count DESC, dropoff_zone ASC NULLS LAST
-LIMIT 1
-"""
-
-
 def destination_counts(trips: DataFrame, zones: DataFrame, ts: str = PICKUP) -> DataFrame:
     """``(pickup_date, pickup_zone, dropoff_zone, trip_count)`` over the whole table.
 
@@ -276,18 +262,6 @@ def priciest_routes(trips: DataFrame, zones: DataFrame, total: str = TOTAL) -> D
     return order_by_metric(means, "avg_fare", nulls_first=True)
 
 
-PRICIEST_ROUTES_SQL = f"""
-WITH z AS ({ZONE_NAMES_SQL})
-SELECT concat(coalesce(pu.zone, ''), ' / ', coalesce(drp.zone, '')) AS from_to,
-       avg(y.{TOTAL}) AS avg_fare
-FROM yellow_trips y
-LEFT JOIN z drp ON y.DOLocationID = drp.LocationID
-LEFT JOIN z pu ON y.PULocationID = pu.LocationID
-GROUP BY 1
-ORDER BY avg_fare DESC NULLS FIRST
-"""
-
-
 def route_fares(trips: DataFrame, zones: DataFrame, total: str = TOTAL) -> DataFrame:
     """``(from_to, trips, fared, avg_fare)`` per route label, missing names shown as ``Unknown``."""
     return _mean(_route_totals(trips, zones, total, "Unknown")).select("from_to", "trips", "fared", "avg_fare")
@@ -335,7 +309,7 @@ def zone_pair_speed(trips: DataFrame, zones: DataFrame, ts: str = PICKUP,
     zones give a null borough.
     """
     micros = F.expr(f"timestampdiff(MICROSECOND, `{ts}`, `{dropoff}`)")
-    usable = trips.where((micros > 0) & F.col(distance).isNotNull() & (F.col(distance) >= 0))
+    usable = trips.where((micros > 0) & (nan_as_null(F.col(distance)) >= 0))
     by_ids = usable.groupBy(PU, DO).agg(
         F.count(F.lit(1)).alias("_trips"),
         F.sum(distance).alias("_miles"),
@@ -361,7 +335,7 @@ WITH z AS ({ZONE_NAMES_SQL}),
 t AS (SELECT PULocationID, DOLocationID, trip_distance AS miles,
              epoch_us(tpep_dropoff_datetime) - epoch_us({PICKUP}) AS us
       FROM yellow_trips
-      WHERE epoch_us(tpep_dropoff_datetime) - epoch_us({PICKUP}) > 0 AND trip_distance >= 0)
+      WHERE epoch_us(tpep_dropoff_datetime) - epoch_us({PICKUP}) > 0 AND trip_distance >= 0 AND NOT isnan(trip_distance))
 SELECT pu.borough AS pickup_borough, drp.borough AS dropoff_borough, count(*) AS trips,
        sum(miles) AS miles, sum(us) / 3.6e9 AS hours, sum(miles) / (sum(us) / 3.6e9) AS mph
 FROM t

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.sources.csv import scan_csv
+from farebox.sources.drift import merged_scan, read_drifted_months
 
 # Partition columns of the lake: the year and month of each row's source file.
 PERIOD_COLUMNS = ("src_year", "src_month")
@@ -64,9 +65,14 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, multiline: bool = Tr
 def read_lake(spark: SparkSession, path: str, period_columns: Sequence[str] = PERIOD_COLUMNS) -> DataFrame:
     """Reads a partitioned lake folder; period partition columns come back as ``bigint``.
 
-    Spark infers small partition values as ``int``; the lake writes them as ``bigint``.
+    Spark infers small partition values as ``int``; the lake writes them as ``bigint``. Months
+    may have landed with other columns or types: every column comes back, with the type that
+    holds all its values.
     """
-    df = spark.read.parquet(path)
+    df = merged_scan(spark, path)
+    if df is None:
+        files = spark.read.parquet(path).inputFiles()
+        df = read_drifted_months(spark, files, source_column=None, base_path=path)
     return df.select(
         *[F.col(f"`{c}`").cast("bigint").alias(c) if c in period_columns else F.col(f"`{c}`") for c in df.columns]
     )

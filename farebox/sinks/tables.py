@@ -12,8 +12,11 @@ from dataclasses import dataclass, field
 from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.session import new_table_name, new_work_path
+
 # Rows per database insert batch (the JDBC ``batchsize``).
 DEFAULT_BATCH_ROWS = 100_000
 
@@ -95,12 +98,29 @@ def _write(df: DataFrame, target: Target, mode: str, batch_rows: int | None = No
 
 
 def replace_table(df: DataFrame, target: Target) -> None:
-    """Replaces the target's schema and rows in one write.
+    """Replaces the target's schema and rows; a source that fails while being read leaves the old table.
 
-    A catalog overwrite commits the new files as one job. A JDBC overwrite drops and
-    recreates the table, which the database does not make atomic.
+    The rows are written completely before the target is touched. For a catalog table they
+    form a new table, which then takes over the name; one with a ``path`` gets a new folder
+    under that path for each load. For a folder or a database they are first written to the
+    session's shared folder. The last step of a database overwrite drops and recreates the
+    table, which the database does not make atomic.
     """
-    _write(df, target, "overwrite")
+    t = _as_target(target)
+    spark = df.sparkSession
+    if not isinstance(t, CatalogTable):
+        staged = new_work_path(spark, "staged")
+        df.write.parquet(staged)
+        _write(spark.read.schema(df.schema).parquet(staged), t, "overwrite")
+        return
+    new = new_table_name(t.name)
+    folder = f"{t.path.rstrip('/')}/load-{new.rsplit('_', 1)[-1]}" if t.path else None
+    try:
+        _write(df, CatalogTable(new, folder), "errorifexists")
+        spark.sql(f"DROP TABLE IF EXISTS {t.name}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {t.name}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
 
 
 def create_empty_table(df: DataFrame, target: Target, partition_by: Sequence[str] = ()) -> None:
@@ -109,17 +129,35 @@ def create_empty_table(df: DataFrame, target: Target, partition_by: Sequence[str
 
 
 def append_table(df: DataFrame, target: Target, batch_rows: int = DEFAULT_BATCH_ROWS) -> None:
-    """Appends rows without deduplication; database inserts go in batches of ``batch_rows``."""
+    """Appends rows without deduplication; database inserts go in batches of ``batch_rows``.
+
+    A catalog table gains the columns that only ``df`` has (null in its older rows), and columns
+    that only the table has are null in the new rows.
+    """
     t = _as_target(target)
     if isinstance(t, CatalogTable):
-        columns = df.sparkSession.table(t.name).columns
-        df.select(*[f"`{c}`" for c in columns]).write.insertInto(t.name, overwrite=False)
+        _conformed(df, t.name).write.insertInto(t.name, overwrite=False)
     elif isinstance(t, LakePath):
         df.write.mode("append").parquet(t.path)
     else:
         _write(df, t, "append", batch_rows=batch_rows)
 
 
+def _conformed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the columns of catalog table ``name`` in their order, after adding new ones to the table."""
+    spark = df.sparkSession
+    have = {c.lower() for c in spark.table(name).columns}
+    new = [f for f in df.schema.fields if f.name.lower() not in have]
+    if new:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    given = {c.lower() for c in df.columns}
+    return df.select(*[
+        F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in spark.table(name).schema.fields
+    ])
+
+
 def read_target(spark: SparkSession, target: Target) -> DataFrame:
     """Reads a target back (``spark.table`` or a JDBC read; timestamps without zone)."""
     t = _as_target(target)
@@ -135,35 +173,32 @@ def read_target(spark: SparkSession, target: Target) -> DataFrame:
 def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[str]) -> None:
     """Replaces exactly the partitions present in ``df``; other partitions stay untouched.
 
-    For a path the per-write ``partitionOverwriteMode=dynamic`` option is used. For a
-    catalog table the session's ``spark.sql.sources.partitionOverwriteMode`` is
-    set to ``dynamic`` for the duration of the ``insertInto`` (the per-write option is
-    honoured for path writes only) and restored afterwards. A missing table is created
-    partitioned by ``partition_by``.
+    The write itself asks for dynamic partition overwrite, so no session setting changes. A
+    catalog table's files are written in its own folder, then its partitions are refreshed; it
+    gains columns as in :func:`append_table`. A missing table is created partitioned by
+    ``partition_by``.
     """
     t = _as_target(target)
     if isinstance(t, JdbcTable):
         raise TypeError("a database target has no partitions; write one table per period instead")
-    if isinstance(t, LakePath):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(t.path)
-        )
-        return
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(t.name):
-        _write(df, t, "overwrite", partition_by=partition_by)
-        return
-    ordered = df.select(*[f"`{c}`" for c in spark.table(t.name).columns])
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        ordered.write.insertInto(t.name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    path = None
+    if isinstance(t, CatalogTable):
+        spark = df.sparkSession
+        if not spark.catalog.tableExists(t.name):
+            _write(df, t, "overwrite", partition_by=partition_by)
+            return
+        df = _conformed(df, t.name)
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {t.name}").where("col_name = 'Location'")
+        path = described.first()["data_type"]
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path or t.path)
+    )
+    if path:
+        spark.catalog.recoverPartitions(t.name)
+        spark.catalog.refreshTable(t.name)
 
 
 def register_parquet_table(
@@ -176,12 +211,12 @@ def register_parquet_table(
     """Declares an unmanaged Parquet table over ``path`` without copying data.
 
     Creates the database if missing and replaces an earlier definition of the same name
-    (dropping an unmanaged table leaves its files alone). With ``schema`` the columns,
+    (dropping an unmanaged table leaves its files alone; a managed table is refused). With ``schema`` the columns,
     partition columns included, get exactly those types. Partitions already on storage
     are recovered, so the table returns every row right away.
     """
     _ensure_database(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop_definition(spark, name)
     location = path.replace("'", "\\'")
     if schema is None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
@@ -200,7 +235,7 @@ def register_csv_table(spark: SparkSession, name: str, path: str, schema=None) -
     Without ``schema`` the column types are detected from the data.
     """
     _ensure_database(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop_definition(spark, name)
     options = {"header": "true", "escape": '"', "multiLine": "true"}
     if schema is None:
         options["inferSchema"] = "true"
@@ -210,6 +245,14 @@ def register_csv_table(spark: SparkSession, name: str, path: str, schema=None) -
     return spark.table(name)
 
 
+def _drop_definition(spark: SparkSession, name: str) -> None:
+    """Drops an unmanaged table's definition. A managed table would lose its data, so it is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table with data of its own; drop it first or choose another name")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _ensure_database(spark: SparkSession, name: str) -> None:
     parts = name.split(".")
     if len(parts) >= 2:

@@ -28,15 +28,24 @@ def scan_csv(
     schema: T.StructType | str | None = None,
     infer: bool = False,
     multiline: bool = False,
+    strict: bool = False,
+    null_text: str | None = None,
 ) -> DataFrame:
     """Reads CSV with a header.
 
+    With ``strict`` a line with too few or too many fields fails the job. A quoted empty field
+    is read as null unless ``null_text`` names another text for it.
+
     With ``schema`` the columns are read as declared (no inference pass). With
     ``infer`` the types are detected from the data and integer columns widened to
     ``bigint``. Otherwise every column is text, named by the header, so nothing is lost
     before the caller types it (leading zeros, null tokens, odd timestamps).
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
+    if strict:
+        reader = reader.option("mode", "FAILFAST")
+    if null_text is not None:
+        reader = reader.option("nullValue", null_text)
     if schema is not None:
         return reader.schema(schema).csv(path)
     if infer:

@@ -151,7 +151,7 @@ def fetch_files(
     spread = targets.repartition(max(1, min(n, max_parallel, spark.sparkContext.defaultParallelism)))
     result = spread.mapInPandas(_fetch_batches, FETCH_SCHEMA).checkpoint(eager=True)
     if not allow_failures:
-        failed = result.where(F.col("status") != "ok").select("url", "error").limit(20).collect()
+        failed = result.where(F.col("status") != "ok").select("url", "error").collect()
         if failed:
             names = "; ".join(f"{r.url} ({r.error})" for r in failed)
             raise RuntimeError(f"could not fetch {len(failed)} file(s): {names}")

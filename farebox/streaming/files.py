@@ -68,11 +68,22 @@ def ingest_new_files(
     micro-batches of at most ``max_files_per_batch`` files, each committed on its own.
     Returns the number of rows added by this run.
     """
+    before = _committed_files(spark, output_dir)
     query = start_ingest(spark, source_dir, schema, output_dir, checkpoint_dir, max_files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    # A query reports only its last batches, so the new files' footers tell the count.
+    added = sorted(_committed_files(spark, output_dir) - before)
+    return spark.read.parquet(*added).count() if added else 0
+
+
+def _committed_files(spark: SparkSession, output_dir: str) -> set[str]:
+    """The files that the sink has committed (none before its first batch)."""
+    try:
+        return set(read_ingested(spark, output_dir).inputFiles())
+    except AnalysisException:
+        return set()
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
