@@ -1,12 +1,13 @@
 """Token ids on disk, with constant-time access by document key.
 
 A store is a folder of shards in ascending key order. ``<shard>.ids`` holds nothing but the
-ids, as little-endian unsigned 32-bit integers, one document after the other; trainers can map
-it into memory. ``<shard>.idx`` is an Arrow file of small tables:
+ids, one document after the other, as little-endian unsigned integers of 16 bits, or of 32 if the
+vocabulary needs them; trainers can map it into memory. ``<shard>.idx`` is an Arrow file of small tables:
 
 * ``levels``: bit arrays of a minimal perfect hash function over the shard's distinct keys,
 * ``slots``: per hash value a 32-bit fingerprint of the key and its first document's place,
-* ``documents``: per document its key and where its ids end.
+* ``documents``: per document its key and where its ids end,
+* ``format``: the bytes of an id.
 
 ``manifest`` is a Parquet folder with one row per shard: its files, first and last key,
 documents, ids, and the number of ids before it.
@@ -75,7 +76,7 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.int64).view(np.uint64) ^ np.uint64(0xA5A5A5A5A5A5A5A5)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _index(keys: np.ndarray, lengths: np.ndarray) -> bytes:
+def _index(keys: np.ndarray, lengths: np.ndarray, width: int) -> bytes:
     distinct, firsts = np.unique(keys, return_index=True)
     function = PerfectHash.build(distinct)
     value = function(distinct)
@@ -86,6 +87,7 @@ def _index(keys: np.ndarray, lengths: np.ndarray) -> bytes:
                             "bits": pa.array([np.packbits(b).tobytes() for b in function.levels], pa.binary())}),
         "slots": pa.table({"fingerprint": marks, "place": places}),
         "documents": pa.table({"key": keys, "end": np.cumsum(lengths)}),
+        "format": pa.table({"width": [width]}),
     }
     sink = pa.BufferOutputStream()
     blobs = pa.table({name: pa.array([_ipc(part)], pa.large_binary()) for name, part in parts.items()})
@@ -112,6 +114,7 @@ class Shard:
         self.function = PerfectHash([np.unpackbits(np.frombuffer(b, np.uint8), count=n).astype(bool) for n, b in levels])
         self.marks, self.places = parts["slots"]["fingerprint"].to_numpy(), parts["slots"]["place"].to_numpy()
         self.keys, self.ends = parts["documents"]["key"].to_numpy(), parts["documents"]["end"].to_numpy()
+        self.width = parts["format"]["width"][0].as_py()
         self.file = fs.open_input_file(f"{inner}.ids")
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -126,7 +129,7 @@ class Shard:
 
     def ids(self, place: int) -> np.ndarray:
         start, end = self.span(place)
-        return np.frombuffer(self.file.read_at(4 * (end - start), 4 * start), "<u4")
+        return np.frombuffer(self.file.read_at(self.width * (end - start), self.width * start), f"<u{self.width}").astype("<u4")
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, key: str = "doc_id", text: str = "text") -> None:
@@ -143,13 +146,14 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, k
         name = uuid.uuid4().hex
         fs, inner = filesystem_path(f"{folder.rstrip('/')}/{name}")
         keys, lengths, out = [], [], None
+        width = 2 if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 if out is None:
                     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
                     out = fs.open_output_stream(f"{inner}.ids")
                 ids, bounds = encoder(tokenizer).encode(texts)
-                out.write(np.insert(ids, bounds[1:], end_id).astype("<u4").tobytes())
+                out.write(np.insert(ids, bounds[1:], end_id).astype(f"<u{width}").tobytes())
                 keys.append(batch.column(0).slice(first, len(texts)).to_numpy())
                 lengths.append(np.diff(bounds) + 1)
         if out is None:
@@ -157,7 +161,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, k
         out.close()
         all_keys, all_lengths = np.concatenate(keys), np.concatenate(lengths)
         with fs.open_output_stream(f"{inner}.idx") as index:
-            index.write(_index(all_keys, all_lengths))
+            index.write(_index(all_keys, all_lengths, width))
         yield pa.RecordBatch.from_pydict({
             "shard": [name], "first_key": [int(all_keys[0])], "last_key": [int(all_keys[-1])],
             "documents": [len(all_keys)], "ids": [int(all_lengths.sum())]})
@@ -176,7 +180,7 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a store: ``key``, ``start`` (ids of all documents before it) and ``ids`` (raw bytes).
+    """Every document of a store: ``key``, ``start`` (ids of all documents before it) and ``ids`` (as little-endian unsigned 32-bit integers).
 
     Each key is looked up through the index; only documents that repeat a key are read by place.
     """
