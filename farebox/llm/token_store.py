@@ -48,7 +48,7 @@ class PerfectHash:
 
     @staticmethod
     def place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys.astype(np.int64).view(np.uint64) + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(size)).astype(np.int64)
+        return (mix(keys.astype(np.int64).view(np.uint64) + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
