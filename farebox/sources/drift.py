@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def merged_scan(spark: SparkSession, *paths: str) -> DataFrame | None:
     """
     try:
         return spark.read.option("mergeSchema", "true").parquet(*paths)
-    except PySparkException as error:
-        if "MERGE_SCHEMA" not in (error.getCondition() or "") and "merge" not in str(error):
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         return None

@@ -171,10 +171,7 @@ REPORTS = {
     "largest_tip_trips": trips.LARGEST_TIP_TRIPS_SQL,
     "daily_max_tip": trips.DAILY_MAX_TIP_SQL,
     "largest_tip_day": trips.LARGEST_TIP_DAY_SQL,
-    "popular_destinations": trips.POPULAR_DESTINATIONS_SQL,
-    "top_destination": trips.TOP_DESTINATION_SQL,
     "destination_counts": trips.DESTINATION_COUNTS_SQL,
-    "priciest_routes": trips.PRICIEST_ROUTES_SQL,
     "route_fares": trips.ROUTE_FARES_SQL,
     "top_route_labeled": trips.TOP_ROUTE_LABELED_SQL,
     "union_trip_feeds": feeds.UNION_TRIP_FEEDS_SQL,
