@@ -11,13 +11,15 @@ from farebox.llm.tables import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (columns ``a`` and ``b``).
 
-    In each round every node joins the neighbour that a hash of this round puts first, and
-    the links between the merged nodes go on; the hash halves even long chains. A hub's links are
-    combined in each task before they are shuffled.
+    In each round every node joins the first of its neighbours, and the links between the merged
+    nodes go on. Rounds take the smallest id and the smallest hash of this round in turn: the one
+    settles hubs at once, the other halves long chains. A hub's links are combined in each task
+    before they are shuffled.
     """
     left, steps = stored(links.select("a", "b").where("a != b").distinct(), "links"), []
     while not left.isEmpty():
-        order = lambda c: F.struct(F.xxhash64(F.lit(len(steps)), c).alias("order"), F.col(c).alias("node"))
+        first = F.xxhash64 if len(steps) % 2 else lambda *_: F.lit(0)
+        order = lambda c: F.struct(first(F.lit(len(steps)), c).alias("order"), F.col(c).alias("node"))
         both = left.unionAll(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         joined = both.groupBy("a").agg(F.min(order("b")).alias("other")).select(
             F.col("a").alias("node"), F.least(order("a"), F.col("other"))["node"].alias("into"))

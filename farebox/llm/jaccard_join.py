@@ -8,9 +8,10 @@ The join works on sets of n-grams and follows the relations between sets:
   10^10, and each pair found is then compared exactly.
 * In each list one set, the pivot, is compared with the others. As 1 - similarity is a
   distance, its answers settle those of the sets near it: what is further from the pivot than
-  the threshold and their own distance together cannot be linked to them. Only undecided sets
-  of different components go on to another round. So a group of n copies costs about n
-  comparisons rather than n squared.
+  the threshold and their own distance together cannot be linked to them.
+* What is left undecided goes on only if it can still link two components: members that a set
+  shares with no other undecided one bound how similar it can be to any of them. So a group of
+  n copies costs about n comparisons rather than n squared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
@@ -31,6 +32,8 @@ from farebox.session import ship_package
 
 #: Index lists for each set, and hashed minima that a list's sets have in common.
 LISTS, MINIMA = 32, 3
+#: Each round after the first has so many times the pivots of the one before.
+MORE_PIVOTS = 64
 #: A set's members are 52-bit hashes; the other bits hold the text's place while sorting.
 MEMBER_BITS, SORTED_TEXTS = 52, 1 << 12
 
@@ -46,8 +49,8 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np
             hashes, at = t.windows(size)
             owner = t.text_of_word[at]
             short = np.flatnonzero((t.n_words > 0) & (t.n_words < size))
-            whole = [mix(np.bitwise_xor.reduce(mix(t.word_hashes[a:b] + np.arange(1, b - a + 1, dtype=np.uint64)))) for a, b in zip(t.first_word[short], t.first_word[short + 1])]
-            hashes, owner = np.append(hashes, np.array(whole, np.uint64)), np.append(owner, short)
+            whole = [np.bitwise_xor.reduce(mix(t.word_hashes[a:b] + np.arange(1, b - a + 1, dtype=np.uint64))) for a, b in zip(t.first_word[short], t.first_word[short + 1])]
+            hashes, owner = np.append(hashes, mix(np.array(whole, np.uint64))), np.append(owner, short)
             keys = np.sort((owner.astype(np.uint64) << np.uint64(MEMBER_BITS)) | (hashes >> np.uint64(64 - MEMBER_BITS)))
             keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
             bounds = np.searchsorted(keys >> np.uint64(MEMBER_BITS), np.arange(len(t) + 1))
@@ -104,35 +107,73 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(union, pa.int64())], names=["pivot", "doc", "common", "all"])
 
 
-def _links(docs: DataFrame, sets: DataFrame, percent: int, ngram: int) -> DataFrame | None:
+def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each member of each set."""
+    for batch in batches:
+        sizes = np.array([len(m.as_buffer()) // 8 for m in batch.column(1)], dtype=np.int64)
+        members = np.frombuffer(b"".join(m.as_buffer() for m in batch.column(1)), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), sizes)), pa.array(members)], names=["doc", "member"])
+
+
+def _answers(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``pivot``, ``doc``, whether they are ``linked``, and their ``distance``, for distinct pairs."""
+    of_pivot = members.select(F.col("doc").alias("pivot"), F.col("members").alias("pivot_members"))
+    ends = pairs.join(members, "doc").join(of_pivot, "pivot").select("pivot", "doc", "pivot_members", "members")
+    compared = ends.mapInArrow(_compare, "pivot bigint, doc bigint, common bigint, all bigint")
+    return stored(compared.select(
+        "pivot", "doc", (F.col("common") * 100 >= F.col("all") * percent).alias("linked"), (1 - F.col("common") / F.col("all")).alias("distance")), "answers")
+
+
+def _still_open(entries: DataFrame, links: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The entries (``list``, ``doc``) that may still link two components, with ``component``, size ``n`` and ``room``.
+
+    Two sets of a and b members at the threshold have at least percent / (100 + percent) of a + b in
+    common. A set's members that no other undecided set has are never among those, so the set can
+    only be linked to sets of up to ``room`` / percent members.
+    """
+    docs = entries.select("doc").distinct()
+    open_members = members.join(docs, "doc")
+    holders = open_members.mapInArrow(_member_rows, "doc bigint, member bigint").groupBy("member").agg(F.count("*").alias("sets"), F.min("doc").alias("doc"))
+    alone = holders.where("sets = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+    n = F.col("n")
+    room = ((n - F.coalesce("alone", F.lit(0))) * (100 + percent) - n * percent).alias("room")
+    sized = open_members.select("doc", (F.length("members") / 8).cast("long").alias("n")).join(alone, "doc", "left")
+    placed = sized.join(connected_components(links), F.col("doc") == F.col("node"), "left").select(
+        "doc", "n", room, F.coalesce("component", "doc").alias("component"))
+    known = stored(entries.join(placed, "doc"), "undecided")
+    least = known.groupBy("list").agg(F.min("n").alias("least"))
+    able = known.join(least, "list").where(F.col("least") * percent <= F.col("room")).drop("least")
+    several = able.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("list")
+    return stored(able.join(several, "list"), "open")
+
+
+def _links(docs: DataFrame, sets: DataFrame, percent: int, ngram: int) -> DataFrame:
     """Links that connect every component of the different ``sets`` (``doc_id``, ``n``, ``lists``)."""
     entries = sets.select(F.explode("lists").alias("list"), F.col("doc_id").alias("doc"))
-    shared = entries.groupBy("list").agg(F.count("*").alias("entries")).where("entries > 1").select("list")
-    active = stored(entries.join(shared, "list"), "lists")
-    wanted = bounded_broadcast(active.select("doc").distinct())
+    # The smallest id leads a list, so the lists of one group of copies mostly agree on it.
+    leaders = entries.groupBy("list").agg(F.count("*").alias("entries"), F.min("doc").alias("pivot")).where("entries > 1").drop("entries")
+    led = stored(entries.join(leaders, "list"), "lists")
+    wanted = bounded_broadcast(led.select("doc").distinct())
     members = docs.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"])
     members = stored(members.mapInArrow(_member_bytes(ngram), "doc bigint, members binary"), "members")
-    links, reach = None, 1 - percent / 100
-    while not active.isEmpty():
-        # The pivot is the smallest id, so the lists of one group of copies mostly agree on it.
-        led = active.join(active.groupBy("list").agg(F.min("doc").alias("pivot")), "list").where("doc != pivot")
-        led = stored(led, "led")
-        pairs = led.select("pivot", "doc").distinct()
-        ends = pairs.join(members, "doc").join(members.select(F.col("doc").alias("pivot"), F.col("members").alias("pivot_members")), "pivot")
-        answers = ends.select("pivot", "doc", "pivot_members", "members").mapInArrow(_compare, "pivot bigint, doc bigint, common bigint, all bigint")
-        answers = stored(answers.withColumns({"linked": F.col("common") * 100 >= F.col("all") * percent, "distance": 1 - F.col("common") / F.col("all")}), "answers")
-        new = answers.where("linked").select(F.col("pivot").alias("a"), F.col("doc").alias("b"))
-        links = new if links is None else links.unionAll(new)
-        told = led.join(answers.drop("common", "all"), ["pivot", "doc"])
-        nearest = told.where("not linked").groupBy("list").agg(F.min("distance").alias("nearest"))
-        open_ = told.join(nearest, "list").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach - 1e-9)).select("list", "doc")
-        open_ = stored(open_, "open")
-        if open_.isEmpty():
-            break
-        components = connected_components(links)
-        placed = open_.join(components, F.col("doc") == F.col("node"), "left").select("list", "doc", F.coalesce("component", "doc").alias("component"))
-        several = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("list")
-        active = stored(open_.join(several, "list"), "lists")
+
+    led = led.where("doc != pivot")
+    answers = _answers(led.select("pivot", "doc").distinct(), members, percent)
+    linked = lambda found: found.where("linked").select(F.col("pivot").alias("a"), F.col("doc").alias("b"))
+    links = linked(answers)
+    told = led.join(answers, ["pivot", "doc"])
+    nearest = told.where("not linked").groupBy("list").agg(F.min("distance").alias("nearest"))
+    undecided = ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9)
+    left, pivots = told.join(nearest, "list").where(undecided).select("list", "doc"), MORE_PIVOTS
+    while not (open_ := _still_open(left, links, members, percent)).isEmpty():
+        place = F.row_number().over(Window.partitionBy("list").orderBy("doc"))
+        first = open_.withColumn("place", place).where(F.col("place") <= pivots).select(
+            "list", *[F.col(c).alias(f"pivot_{c}") for c in ("component", "n", "room")], F.col("doc").alias("pivot"))
+        able = (F.col("n") * percent <= F.col("pivot_room")) & (F.col("pivot_n") * percent <= F.col("room"))
+        pairs = open_.join(first, "list").where((F.col("doc") > F.col("pivot")) & (F.col("component") != F.col("pivot_component")) & able)
+        links = links.unionAll(linked(_answers(pairs.select("pivot", "doc").distinct(), members, percent)))
+        last = first.groupBy("list").agg(F.max("pivot").alias("last"))
+        left, pivots = open_.join(last, "list").where("doc > last").select("list", "doc"), pivots * MORE_PIVOTS
     return links
 
 
@@ -156,10 +197,6 @@ def jaccard_components(docs: DataFrame, percent: int = 80, ngram: int = 5) -> Da
     firsts = grouped.where("n > 0 and doc_id = first_id").select("doc_id").distinct()
     # One member means that other sets are equal or have nothing in common.
     sets = signed.where("n > 1").join(firsts, "doc_id", "left_semi").select("doc_id", "n", "lists")
-    links = _links(docs, sets, percent, ngram)
-    found = grouped.withColumnRenamed("n", "n_shingles")
-    if links is None:
-        return found.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"))
-    components = stored(connected_components(links), "components")
-    return found.join(components, F.col("first_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
+    components = stored(connected_components(_links(docs, sets, percent, ngram)), "components")
+    return grouped.join(components, F.col("first_id") == F.col("node"), "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id").alias("component_id"))
