@@ -39,7 +39,7 @@ def _runs(text: Column) -> Column:
     """Hashes of the text's runs of five words, in order; case and punctuation don't count. Null where a run would pass the end."""
     words = F.filter(F.split(F.translate(F.lower(text), PUNCTUATION, " " * len(PUNCTUATION)), r"\s+"), lambda w: w != "")
     one = F.transform(words, lambda w: F.xxhash64(w))
-    after = lambda a, n: F.slice(a, n + 1, F.greatest(F.size(a) - n, F.lit(0)))
+    after = lambda a, n: F.slice(a, n + 1, 1_000_000_000)  # to the end; naming the size would compute the array again
     both = lambda a, b: F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(a, b))
     two = F.zip_with(one, after(one, 1), both)
     four = F.zip_with(two, after(two, 2), both)
