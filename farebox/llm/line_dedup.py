@@ -1,10 +1,9 @@
 """Removing passages that many documents share, by content-defined chunks of lines.
 
-Texts are cut into chunks of whole lines. A rolling hash over each pair of neighbouring lines
-decides where a chunk begins, so the same passage is cut the same way wherever it stands. A
-long line is worth many short ones and is a chunk of its own. Chunks that occur in several
-places are found by grouping the texts themselves, byte by byte; the first place keeps its
-chunk and the others lose it.
+A chunk begins at every line and ends with the line in which it reaches a fixed length, so the
+same passage gives the same chunks wherever it stands and whatever lines it is made of. The
+chunks overlap; those that occur in several texts cover all of a shared passage and nothing
+else. The first document keeps the passage and the others lose its lines.
 """
 
 from __future__ import annotations
@@ -14,63 +13,79 @@ from pyspark.sql import functions as F
 
 from farebox.llm.tables import stored
 
-#: Short lines in a chunk, on average.
-CHUNK_LINES = 3
-#: Characters from which a line is a chunk of its own, and from which a chunk can be removed: some 40 words.
+#: Characters from which a run of lines is a passage: some 40 words.
 LONG = 200
+#: At each line's beginning, the fewest whole lines that have ``LONG`` characters.
+CHUNK = rf"(?dm)^(?=((?s:.{{{LONG}}})[^\n]*))"
 
 
 def chunks_of(text: Column) -> Column:
-    """The text's runs of lines; joined with line feeds they give the text back.
+    """The text's lines, which are the smallest chunks; joined with line feeds they give the text back."""
+    return F.split(text, "\n", -1)
 
-    Every line gets a first character that says whether it begins a chunk, so that one split
-    parts the chunks. All steps are linear in the text, also where Spark merges expressions.
-    """
-    lines = F.split(text, "\n", -1)
-    marks = F.transform(lines, lambda l: F.struct(F.xxhash64(l).alias("hash"), (F.length(l) >= LONG).alias("long")))
-    before = F.concat(F.slice(marks, 1, 1), F.slice(marks, 1, F.greatest(F.size(marks) - 1, F.lit(0))))
 
-    def begins(mark: Column, last: Column) -> Column:
-        rolling = F.shiftrightunsigned(last["hash"], 1).bitwiseXOR(mark["hash"])
-        return F.when(mark["long"] | last["long"] | (F.pmod(rolling, F.lit(CHUNK_LINES)) == 0), "\x01").otherwise("\x02")
+def chunk_key(chunk: Column) -> Column:
+    """Names a chunk by two independent hashes and the length."""
+    return F.struct(F.xxhash64(chunk).alias("a"), F.hash(chunk).alias("b"), F.length(chunk).alias("n"))
 
-    marked = F.array_join(F.zip_with(lines, F.zip_with(marks, before, begins), lambda l, m: F.concat(m, l)), "\n")
-    parts = F.split(F.substr(marked, F.lit(2)), "\n\x01", -1)
-    return F.transform(parts, lambda c: F.replace(c, F.lit("\n\x02"), F.lit("\n")))
 
+def _line_feeds(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
 
-def chunk_key(chunk: Column) -> Column:
-    """Names a chunk in 128 bits: two independent hashes and the length."""
-    return F.struct(F.xxhash64(chunk).alias("a"), F.hash(chunk).alias("b"), F.length(chunk).alias("n"))
+
+def long_chunks(text: Column) -> Column:
+    """Key, first line and end (the line after the last) of the text's chunks of ``LONG`` characters.
+
+    Chunks that grow forwards leave out short lines after a passage's last long one. Chunks that
+    grow backwards have these; their places count from the text's end and are zero or less. Those
+    that a forward chunk equals are left out.
+    """
+    forwards = F.transform(F.regexp_extract_all(text, F.lit(CHUNK), F.lit(1)), lambda c, i: F.struct(
+        chunk_key(c).alias("key"), i.alias("first"), (i + _line_feeds(c) + 1).alias("end")))
+    backwards = F.transform(F.regexp_extract_all(F.reverse(text), F.lit(CHUNK), F.lit(1)), lambda c, i: F.when(
+        (F.locate("\n", c) > 0) & (F.length(c) - F.locate("\n", c) >= LONG),
+        F.struct(chunk_key(c).alias("key"), (-i - _line_feeds(c) - 1).alias("first"), (-i).alias("end"))))
+    return F.concat(forwards, F.filter(backwards, lambda c: c.isNotNull()))
+
+
+def _without(text: Column, lost: Column) -> Column:
+    """The text without the lines of ``lost``, whose places are in order; the steps are linear in both."""
+    lines = chunks_of(text)
+    before = F.concat(F.array(F.struct(F.lit(0).alias("first"), F.lit(0).alias("end"))), lost)
+    after = F.concat(lost, F.array(F.struct((_line_feeds(text) + 1).alias("first"), (_line_feeds(text) + 1).alias("end"))))
+    gaps = F.filter(F.zip_with(before, after, lambda b, a: F.struct(b["end"].alias("first"), a["first"].alias("end"))), lambda g: g["end"] > g["first"])
+    # One split for all gaps: as a lambda's variable the lines are computed once.
+    kept = F.transform(F.array(lines), lambda whole: F.flatten(F.transform(gaps, lambda g: F.slice(whole, g["first"] + 1, g["end"] - g["first"]))))
+    return F.array_join(kept[0], "\n")
 
 
 def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.8) -> DataFrame:
-    """The documents with repeated chunks taken out, and ``removed_chars``.
+    """The documents without passages that an earlier one has, and ``removed_chars``.
 
     Needs ``doc_id`` and ``text``; other columns may have any name, except that one named
-    ``removed_chars`` is replaced. Of equal chunks of at least ``LONG`` characters in
-    several documents those in the smallest ``doc_id`` stay; repeats within one document are no
-    matter of this step. A document that would lose more
-    than ``copy_share`` of its characters is a copy of others rather than a text with a shared
-    passage; it stays whole, for near-duplicate removal to judge. Null and empty texts and rows
-    without an id pass unchanged, repeated rows are treated alike, and an empty table gives an
-    empty one.
+    ``removed_chars`` is replaced. A passage is a run of whole lines with at least ``LONG``
+    characters. It stays in the smallest ``doc_id`` that has it; repeats within one document are
+    no matter of this step. A document that would lose more than ``copy_share`` of its characters
+    is a copy of others rather than a text with a shared passage; it stays whole, for
+    near-duplicate removal to judge. Null and empty texts and rows without an id pass unchanged,
+    repeated rows are treated alike, and an empty table gives an empty one.
 
     Grouping first combines equal chunks within each task, so a passage in a third of all
     documents arrives as one row per task.
     """
-    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_chars")]).alias("row"))
-    known = docs.where("doc_id is not null")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("of"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_chars")]).alias("row"))
     # An outer explode, as Spark would compute the chunks a second time to filter for an inner one.
-    exploded = known.select("doc_id", F.explode_outer(chunks_of(F.col("text"))).alias("chunk")).where(F.length("chunk") >= LONG)
-    repeated = exploded.groupBy("chunk").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    repeated = stored(repeated.select(chunk_key(F.col("chunk")).alias("key"), "first_id"), "repeated-chunks")
-    places = exploded.select("doc_id", chunk_key(F.col("chunk")).alias("key"))
-    lost = places.join(repeated, "key").where("doc_id > first_id").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("key").alias("lost"))
-
-    joined = rows.join(lost, F.col("doc_id") == F.col("of"), "left")
-    kept = F.filter(chunks_of(F.col("text")), lambda c: ~((F.length(c) >= LONG) & F.array_contains("lost", chunk_key(c))))
-    cleaned = joined.withColumn("cleaned", F.when(F.col("lost").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    exploded = docs.where("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("of"), (_line_feeds(F.col("text")) + 1).alias("lines"), F.explode_outer(long_chunks(F.col("text"))).alias("chunk"))
+    shift = F.when(F.col("chunk.first") < 0, F.col("lines")).otherwise(0)
+    places = stored(exploded.where("chunk is not null").select(
+        "doc_id", "of", "chunk.key", F.struct((F.col("chunk.first") + shift).alias("first"), (F.col("chunk.end") + shift).alias("end")).alias("place")), "chunks")
+    repeated = places.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id").drop("last_id")
+    lost = places.join(repeated, "key").where("doc_id > first_id")
+    lost = lost.groupBy(F.col("doc_id").alias("lost_id"), F.col("of").alias("lost_of")).agg(F.array_sort(F.collect_set("place")).alias("lost"))
+
+    joined = rows.join(lost, (F.col("doc_id") == F.col("lost_id")) & (F.col("of") == F.col("lost_of")), "left")
+    cleaned = joined.withColumn("cleaned", F.when(F.col("lost").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("lost"))))
     removed = F.length("text") - F.length("cleaned")
     changed = cleaned.withColumn("removed_chars", F.when(removed <= copy_share * F.length("text"), removed).otherwise(0))
     out = changed.withColumn("text", F.when(F.col("removed_chars") > 0, F.col("cleaned")).otherwise(F.col("text")))

@@ -57,6 +57,22 @@ def test_repeated_rows_and_short_lines_stay(spark):
     assert remove_repeated_chunks(frame.limit(0)).count() == 0
 
 
+def test_shared_passages_of_short_lines_go_whole(spark):
+    words = [f"shared{i}" for i in range(60)]
+    texts = []
+    for n in (5, 7, 10):
+        passage = "\n".join(" ".join(words[i * 60 // n:(i + 1) * 60 // n]) + f" in{n}" for i in range(n))
+        texts += [f"{passage}\n{PROSE}{n}", f"first{n}\n\n{passage}\nlast{n} " + "own " * 200]
+    texts += [f"{PROSE}\nits end\nmore", f"{'mine ' * 150}\n{PROSE}\nits end\nother"]
+    common = [f"a short line that many have {i}" for i in range(12)]
+    texts += [f"{line}\n{i} alone" for i, line in enumerate(common)] + ["\n".join(common)]
+    out = {r.doc_id: r.text for r in remove_repeated_chunks(docs(spark, texts)).collect()}
+    for i, n in enumerate((5, 7, 10)):
+        assert out[2 * i] == texts[2 * i] and out[2 * i + 1] == f"first{n}\n\nlast{n} " + "own " * 200
+    assert out[6] == texts[6] and out[7] == f"{'mine ' * 150}\nother"
+    assert [out[i] for i in range(8, len(texts))] == texts[8:]
+
+
 def test_notices_are_found_wherever_they_stand(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"
     texts = [PROSE, f"{PROSE}\nReleased under the MIT License.", f"{PROSE} {notice.upper()} {PROSE}", None, "", "Released under",
