@@ -59,35 +59,35 @@ def _without(text: Column, lost: Column) -> Column:
     return F.array_join(kept[0], "\n")
 
 
-def remove_repeated_chunks(docs: DataFrame, copy_share: float = 0.8) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The documents without passages that an earlier one has, and ``removed_chars``.
 
     Needs ``doc_id`` and ``text``; other columns may have any name, except that one named
     ``removed_chars`` is replaced. A passage is a run of whole lines with at least ``LONG``
-    characters. It stays in the smallest ``doc_id`` that has it; repeats within one document are
-    no matter of this step. A document that would lose more than ``copy_share`` of its characters
-    is a copy of others rather than a text with a shared passage; it stays whole, for
-    near-duplicate removal to judge. Null and empty texts and rows without an id pass unchanged,
-    repeated rows are treated alike, and an empty table gives an empty one.
+    characters. It stays in the smallest ``doc_id`` that has it, and in documents whose whole text
+    equals that one's; other documents lose it, also if little or nothing of them is left. Equal
+    texts so stay equal, for near-duplicate removal to find. Repeats within one document are no
+    matter of this step. Null and empty texts and rows without an id pass unchanged, repeated
+    rows are treated alike, and an empty table gives an empty one.
 
     Grouping first combines equal chunks within each task, so a passage in a third of all
     documents arrives as one row per task.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("of"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_chars")]).alias("row"))
     # An outer explode, as Spark would compute the chunks a second time to filter for an inner one.
-    exploded = docs.where("doc_id is not null").select(
-        "doc_id", F.xxhash64("text").alias("of"), (_line_feeds(F.col("text")) + 1).alias("lines"), F.explode_outer(long_chunks(F.col("text"))).alias("chunk"))
+    # What a text needs once is computed in a step before, as the explode's own step runs for each chunk.
+    known = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("of"), (_line_feeds(F.col("text")) + 1).alias("lines"))
+    exploded = known.select("doc_id", "of", "lines", F.explode_outer(long_chunks(F.col("text"))).alias("chunk"))
     shift = F.when(F.col("chunk.first") < 0, F.col("lines")).otherwise(0)
     places = stored(exploded.where("chunk is not null").select(
         "doc_id", "of", "chunk.key", F.struct((F.col("chunk.first") + shift).alias("first"), (F.col("chunk.end") + shift).alias("end")).alias("place")), "chunks")
-    repeated = places.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    lost = places.join(repeated, "key").where("doc_id > first_id")
+    repeated = places.groupBy("key").agg(
+        F.min("doc_id").alias("first_id"), F.min_by("of", "doc_id").alias("first_of"), F.min("of").alias("least"), F.max("of").alias("most"))
+    repeated = repeated.where("least < most").drop("least", "most")
+    lost = places.join(repeated, "key").where("doc_id > first_id and of != first_of")
     lost = lost.groupBy(F.col("doc_id").alias("lost_id"), F.col("of").alias("lost_of")).agg(F.array_sort(F.collect_set("place")).alias("lost"))
 
     joined = rows.join(lost, (F.col("doc_id") == F.col("lost_id")) & (F.col("of") == F.col("lost_of")), "left")
     cleaned = joined.withColumn("cleaned", F.when(F.col("lost").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("lost"))))
-    removed = F.length("text") - F.length("cleaned")
-    changed = cleaned.withColumn("removed_chars", F.when(removed <= copy_share * F.length("text"), removed).otherwise(0))
-    out = changed.withColumn("text", F.when(F.col("removed_chars") > 0, F.col("cleaned")).otherwise(F.col("text")))
-    order = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chars"]
-    return out.select(*order, F.col("removed_chars").cast("long"))
+    order = [F.col("cleaned").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chars"]
+    return cleaned.select(*order, F.coalesce(F.length("text") - F.length("cleaned"), F.lit(0)).cast("long").alias("removed_chars"))

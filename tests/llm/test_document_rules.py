@@ -73,6 +73,15 @@ def test_shared_passages_of_short_lines_go_whole(spark):
     assert [out[i] for i in range(8, len(texts))] == texts[8:]
 
 
+def test_passages_go_whatever_share_of_a_document_they_make_up(spark):
+    passage = "\n".join(" ".join(f"shared{i}x{j}" for j in range(12)) for i in range(20))
+    own = [" ".join(f"own{d}x{i}" for i in range(30)) for d in range(3)]
+    texts = [f"{own[0]}\n{passage}", f"{own[1]}\n{passage}", passage[:600].rpartition("\n")[0] + "\na quote", f"{own[1]}\n{passage}", f"{own[0]}\n{passage}", passage]
+    out = {r.doc_id: r for r in remove_repeated_chunks(docs(spark, texts)).collect()}
+    assert [out[i].text for i in range(6)] == [texts[0], own[1], "a quote", own[1], texts[0], ""]
+    assert out[5].removed_chars == len(passage)
+
+
 def test_notices_are_found_wherever_they_stand(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"
     texts = [PROSE, f"{PROSE}\nReleased under the MIT License.", f"{PROSE} {notice.upper()} {PROSE}", None, "", "Released under",
