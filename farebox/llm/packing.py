@@ -1,9 +1,9 @@
 """Packing documents into training sequences: best fit, repaired where a bound shows a gap.
 
 Documents become pieces of at most one sequence. Each partition packs its pieces by best-fit
-decreasing, and dual-feasible functions tell it how few sequences could do. What a partition
-could not fill goes to a larger partition of the next round and is packed anew, until nothing
-is left to win.
+decreasing, and dual-feasible functions tell it how few sequences could do. A partition that
+needs no more than that is done but for its emptiest sequences. What the others could not fill
+is dealt anew in the next round, until nothing is left to win.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from farebox.llm.tables import stored
 from farebox.llm.token_ids import encoder, slices
 from farebox.session import ship_package
 
-#: Sequences and pieces that one partition packs in the first round, on average.
+#: Sequences and pieces that one partition packs, on average.
 PARTITION_SEQUENCES, PARTITION_PIECES = 500, 20_000
-#: Partitions whose leftovers meet in one partition of the next round.
-MERGED = 12
 #: A sequence with more free space than this share is opened again.
 SLACK = 0.01
+#: Sequences that a partition opens again at most if it has as few as the bound.
+EMPTIEST = 4
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -112,9 +112,10 @@ def _pack_partition(capacity: int, number: int, last: bool):
         offset = np.empty(len(lengths), np.int64)
         offset[order] = before - np.repeat(before[firsts], np.diff(np.append(firsts, len(order))))
         sequence = (number << 58) + (key[0].as_py() << 28) + used
-        # The certificate: with as few sequences as the bound and no slack to share, all is done.
-        gap = len(free) - least_sequences(lengths, capacity)
-        reopened = (free > SLACK * capacity) & (gap > 0 or free.sum() > SLACK * capacity)
+        reopened = free > SLACK * capacity
+        # The certificate: with as few sequences as the bound, only the rest of the last ones can be shared with other partitions.
+        if len(free) == least_sequences(lengths, capacity):
+            reopened[np.argsort(-free, kind="stable")[EMPTIEST:]] = False
         again = reopened[used] & (not last)
         return pa.table({
             "piece_id": pieces["piece_id"], "length": pieces["length"],
@@ -128,28 +129,33 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """A place for every piece: ``piece_id``, ``sequence_id`` and ``offset`` (gapless from 0).
 
     ``pieces`` needs a unique ``piece_id`` and a ``length`` from 1 to ``capacity``, and should be a
-    stored table. The first round's partitions are dealt by a hash and so are even; each further
-    round gets the leftovers of ``MERGED`` partitions in one, which are fewer than one of them
-    began with. The last round packs what is left in one partition. An empty table gives an
-    empty one.
+    stored table. Partitions are dealt by a hash and so are even, and each round has as many as its
+    pieces need, so none outgrows a task. The last round is the one that fits in one partition, or
+    the one after a round that left more than half of its partitions' work, as pieces that don't
+    fit together now won't do so later. An empty table gives an empty one.
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    n, total = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    partitions = max(1, -(-total // (capacity * PARTITION_SEQUENCES)), -(-n // PARTITION_PIECES))
+
+    def partitions_for(some: DataFrame) -> int:
+        n, total = some.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        return max(1, -(-total // (capacity * PARTITION_SEQUENCES)), -(-n // PARTITION_PIECES))
+
     left = pieces.select("piece_id", "length")
-    placed, number = [], 0
+    partitions = partitions_for(left)
+    placed, number, last = [], 0, partitions == 1
     while True:
-        group = F.pmod(F.xxhash64("piece_id"), F.lit(partitions))
+        group = F.pmod(F.xxhash64("piece_id", F.lit(number)), F.lit(partitions))
         packed = left.withColumn("partition", group).groupBy("partition").applyInArrow(
-            _pack_partition(capacity, number, partitions == 1),
+            _pack_partition(capacity, number, last),
             "piece_id bigint, length bigint, sequence_id bigint, offset bigint")
         packed = stored(packed, "packed")
         placed.append(packed.where("sequence_id is not null").select("piece_id", "sequence_id", "offset"))
-        if partitions == 1:
+        if last:
             break
         left, number = packed.where("sequence_id is null").select("piece_id", "length"), number + 1
-        partitions = -(-partitions // MERGED)
+        before, partitions = partitions, partitions_for(left)
+        last = partitions == 1 or partitions > before // 2
     out = placed[0]
     for more in placed[1:]:
         out = out.unionAll(more)

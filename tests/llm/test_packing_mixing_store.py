@@ -53,6 +53,21 @@ def test_packed_pieces_give_the_documents_back(spark):
     assert len(by_sequence) <= -(-sum(r.length for r in rows) // 64) + 1
 
 
+def test_a_partition_at_the_bound_is_done():
+    lengths = np.random.default_rng(2).integers(51, 99, 300)
+    packed = packing._pack_partition(100, 0, False)((pa.scalar(0),), pa.table({"piece_id": np.arange(300), "length": lengths}))
+    assert packed["sequence_id"].null_count <= packing.EMPTIEST
+
+
+def test_pieces_that_never_fill_a_sequence_stay_spread_out(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PARTITION_SEQUENCES", 20)
+    pieces = stored(spark.range(600).select(F.col("id").alias("piece_id"), F.lit(34).cast("long").alias("length")), "pieces")
+    places = packing.pack_pieces(pieces, capacity=100).collect()
+    partitions = np.unique([r.sequence_id >> 28 for r in places], return_counts=True)[1]
+    assert len({r.piece_id for r in places}) == len(places) == 600 and partitions.max() < 120
+    assert len({r.sequence_id for r in places}) <= 300 + len(partitions)
+
+
 def test_an_empty_table_packs_to_nothing(spark):
     pieces, places = packing.packed_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer("word_bpe_49k.json"))
     assert pieces.count() == 0 and places.count() == 0
