@@ -92,6 +92,17 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert find_licenses(docs(spark, ["x"]).limit(0), template_table(spark)).count() == 0
 
 
+def test_common_wordings_name_their_own_licence_only(spark):
+    notices = {
+        "Licensed under the MIT License": "MIT", "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0", "under CC BY-SA 4.0": "CC-BY-SA-4.0", "CC0 1.0": "CC0-1.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "LGPL-2.1",
+    }
+    found = find_licenses(docs(spark, [f"{PROSE}\n{notice}.\n{PROSE}" for notice in notices]), template_table(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(notices.values()))
+
+
 def test_longest_rule_wins_for_hosts_and_subdomains(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("a+b.net", "block")]
     urls = [None, "", "no scheme.org/", "http://Example.ORG/es/x?y#z", "https://www.example.org/en/15", "http://example.org/en/2",
