@@ -39,9 +39,12 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates; rows without an id stay."""
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    Rows without an id stay. Of rows that share an id, each different text stays or goes with that id.
+    """
     firsts = jaccard_components(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id")
-    one_each = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one_each = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return one_each.unionAll(docs.where("doc_id is null"))
 
 

@@ -7,6 +7,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from farebox.llm import top_k
 from farebox.llm.components import connected_components
 from farebox.llm.jaccard_join import jaccard_components
@@ -72,3 +73,9 @@ def test_groups_equal_brute_force(spark):
     frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n long")
     assert sorted(map(tuple, jaccard_components(frame).collect())) == brute_force(rows)
     assert jaccard_components(frame.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("one", "two")]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0])], "doc_id long, text string")
+    assert sorted(keep_one_of_each_group(spark, docs, "").collect()) == [(1, texts[0]), (1, texts[1])]
