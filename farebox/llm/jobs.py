@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import jaccard_join, licenses, line_dedup, mixing, packing, quality, token_store, top_k, toxicity, url_rules
+from farebox.llm import (
+    jaccard_join,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    phrases,
+    quality,
+    sentence_pieces,
+    token_store,
+    top_k,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from farebox.llm.tables import stored
 from farebox.session import new_work_path
 from farebox.sources.tables import read_table
@@ -95,3 +109,29 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"), licenses.template_table(spark))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the sixteen directions of largest variance, in steps of 1/64 and standard deviations."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("bigint") + 1_000_000)
+    vectors = rows.where(F.col("embedding").isNotNull() & finite).select("vec_id", steps.alias("x"))
+    model = whitening.fit_whitening(vectors)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.n if model else 0).cast("bigint").alias("n"), F.col("deviation").cast("bigint").alias("deviation"),
+        "whitened", "explained", F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def sentence_piece_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of ids, with checksums of the ids and of the text decoded from them."""
+    model = _tokenizer(tokenizer_dir, "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(read_table(spark, tables_dir, "documents"), model)
+    return sentence_pieces.decode_ids(encoded, model).select(
+        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's two thousand phrases whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
