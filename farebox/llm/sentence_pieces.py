@@ -23,7 +23,11 @@ from farebox.session import ship_package
 #: Marks a space in pieces.
 BLANK = "▁"
 #: A task forgets its words when it knows so many, or so many ids of theirs.
-CACHED_WORDS, CACHED_IDS = 1_000_000, 20_000_000
+CACHED_WORDS, CACHED_IDS = 150_000, 3_000_000
+#: Texts, or ids, are worked on in runs of about so many bytes; the arrays need some 50 bytes for each.
+SLICE_BYTES = 1_000_000
+#: New words are merged so many at a time, which keeps the arrays in the processor's cache.
+WORDS_AT_ONCE = 10_000
 
 NONE = np.iinfo(np.int32).max
 
@@ -48,7 +52,12 @@ class PieceModel:
         if not all(map(model.is_byte, self.byte_ids.tolist())) or any(map(model.is_unused, every)):
             raise ValueError(f"{path} isn't a byte-pair model with byte fallback and no unused pieces")
         self._surfaces(special)
-        self._merges({model.id_to_piece(i): i for i in every if not special[i]})
+        self.pieces = {model.id_to_piece(i): i for i in every if not special[i]}
+        self.characters = None
+
+    def _prepare_merges(self) -> None:
+        """Only encoding needs the tables of :meth:`_merges`."""
+        self._merges(self.pieces)
         self._forget()
         self.run = 0
         longest = max((len(p) for p in self.pieces if not p.strip(BLANK)), default=0)
@@ -73,7 +82,6 @@ class PieceModel:
 
     def _merges(self, pieces: dict[str, int]) -> None:
         """Tables of the characters, of the pairs that make a piece, and of the characters that may meet in one."""
-        self.pieces = pieces
         scores = {p: self.library.get_score(i) for p, i in pieces.items()}
         rank_of = {s: r for r, s in enumerate(sorted(set(scores.values()), reverse=True))}
         symbols = dict(pieces)
@@ -172,6 +180,8 @@ class PieceModel:
 
         Null texts count as empty. No begin or end ids.
         """
+        if self.characters is None:
+            self._prepare_merges()
         normal = pa.array(self.library.normalize(pc.fill_null(texts, "").to_pylist()), pa.string())
         normal = pc.replace_substring(normal, BLANK, " ")
         offsets = np.frombuffer(normal.buffers()[1], np.int32)[: len(normal) + 1]
@@ -189,10 +199,11 @@ class PieceModel:
         if len(self.known) > CACHED_WORDS or len(self.flat) > CACHED_IDS:
             self._forget()
         fresh = [w for w in words if w not in self.known]
-        ids, bounds = self._merge(fresh)
+        for i in range(0, len(fresh), WORDS_AT_ONCE):
+            ids, bounds = self._merge(fresh[i : i + WORDS_AT_ONCE])
+            self.starts.frombytes((bounds[1:] + len(self.flat)).astype(np.int64).tobytes())
+            self.flat.frombytes(ids.astype(np.uint32).tobytes())
         self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-        self.starts.frombytes((bounds[1:] + len(self.flat)).astype(np.int64).tobytes())
-        self.flat.frombytes(ids.astype(np.uint32).tobytes())
         of_word = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         flat, at = _joined_strings(np.array(self.flat), np.array(self.starts), of_word[coded.indices.to_numpy()])
         return flat, at[np.searchsorted(starts, offsets)]
@@ -240,7 +251,7 @@ def encode_texts(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
     """``(key, ids)``: each text's ids between the begin and the end id, as little-endian unsigned 32-bit integers.
 
     A null or empty text has these two ids only. Other columns are left out, rows that share a key or have none stay, and an empty table
-    gives an empty one. One pass without a shuffle; a task works on about 16 MB of text at a
+    gives an empty one. One pass without a shuffle; a task works on some MB of text at a
     time, or on one longer text. Very long words cost memory in proportion to their length.
     """
 
@@ -248,7 +259,7 @@ def encode_texts(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
         pieces = piece_model(model)
         begin, end = pieces.library.bos_id(), pieces.library.eos_id()
         for batch in batches:
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), SLICE_BYTES):
                 ids, bounds = pieces.encode(texts)
                 framed = np.insert(np.insert(ids, bounds[1:], end), bounds[:-1] + np.arange(len(texts)), begin).astype("<u4")
                 ends = (bounds + 2 * np.arange(len(bounds))) * 4
@@ -265,7 +276,7 @@ def decode_ids(encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
         for batch in batches:
-            for first, raw in slices(batch.column(1)):
+            for first, raw in slices(batch.column(1), SLICE_BYTES):
                 filled = pc.fill_null(raw, b"")
                 bounds = np.concatenate([[0], np.cumsum(pc.binary_length(filled).to_numpy() // 4)])
                 flat = np.frombuffer(b"".join(filled.to_pylist()), "<u4").astype(np.int64)
