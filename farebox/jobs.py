@@ -19,8 +19,10 @@ from farebox.plans import lake as _lake
 from farebox.plans import loads as _loads
 from farebox.plans import quality as _quality
 from farebox.plans import revenue as _revenue
+from farebox.plans import tips as _tips
 from farebox.plans import travel_times as _travel_times
 from farebox.plans import trips as _trips
+from farebox.plans import warehouse as _warehouse
 from farebox.session import new_table_name, new_work_path
 from farebox.sinks.files import parquet_to_csv as _parquet_to_csv
 from farebox.sinks.tables import CatalogTable, LakePath, create_empty_table, read_target
@@ -113,6 +115,11 @@ def tips_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trips.tips_by_payment_type(_yellow(spark, tables_dir))
 
 
+def predict_tips(spark: SparkSession, tables_dir: str, day: str = _tips.DEFAULT_DAY) -> DataFrame:
+    return _tips.predict_tips(_yellow(spark, tables_dir), day).select(
+        "tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "tip_amount", "predicted_tip")
+
+
 # ---------------------------------------------------------------- feeds and quality
 
 
@@ -235,6 +242,15 @@ def curate_trips(spark: SparkSession, tables_dir: str, target=None) -> DataFrame
     )
 
 
+def build_trip_warehouse(spark: SparkSession, tables_dir: str, warehouse=None, quarantine=None) -> DataFrame:
+    """Writes the checked trips of both cab feeds and the faulty ones to their tables, and reads both back together."""
+    targets = [target or CatalogTable(new_table_name(name), new_work_path(spark, name))
+               for target, name in ((warehouse, "trip_warehouse"), (quarantine, "trip_quarantine"))]
+    green = read_table(spark, tables_dir, _feeds.GREEN.table)
+    _warehouse.build_trip_warehouse(_yellow(spark, tables_dir), green, _zones(spark, tables_dir), *targets)
+    return read_target(spark, targets[0]).unionByName(read_target(spark, targets[1]))
+
+
 def parquet_to_csv(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
     """Rewrites the yellow trip Parquet as CSV and reads it back with the source schema."""
     src = f"{tables_dir.rstrip('/')}/yellow_trips.parquet"

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,3 +80,44 @@ def union_widened(frames: Sequence[DataFrame]) -> DataFrame:
         return df.select(*cols)
 
     return reduce(lambda a, b: a.unionByName(b), [conform(df) for df in frames])
+
+
+def changed_types(a: T.StructType, b: T.StructType) -> tuple[dict[str, T.DataType], dict[str, T.DataType]]:
+    """The columns of ``a`` and those of ``b`` that must change type so that columns of one name have one type.
+
+    Names compare without case. Fails, naming the column, where no type holds the values of both.
+    """
+    others = {f.name.lower(): f for f in b.fields}
+    of_a, of_b = {}, {}
+    for f in a.fields:
+        other = others.get(f.name.lower())
+        if other is not None and other.dataType != f.dataType:
+            common = widen_type(f.dataType, other.dataType, f.name)
+            if common != f.dataType:
+                of_a[f.name] = common
+            if common != other.dataType:
+                of_b[other.name] = common
+    return of_a, of_b
+
+
+def require_exact(df: DataFrame, types: Mapping[str, T.DataType]) -> None:
+    """Fails, naming the columns, if a cast to these types would change a value.
+
+    Only whole and decimal numbers can lose digits as floating-point ones; these columns are read once.
+    """
+    doubtful = {f.name: types[f.name] for f in df.schema.fields if f.name in types
+                and isinstance(f.dataType, (T.IntegerType, T.LongType, T.DecimalType)) and isinstance(types[f.name], (T.FloatType, T.DoubleType))}
+    if not doubtful:
+        return
+    own = {f.name: f.dataType for f in df.schema.fields}
+
+    def exact(c: str) -> Column:
+        there = F.col(f"`{c}`").cast(doubtful[c])
+        back = there.try_cast(own[c]).eqNullSafe(F.col(f"`{c}`"))
+        # 2^63 is no bigint, but is cast to the largest one.
+        return back & F.coalesce(there < 2.0**63, F.lit(True)) if isinstance(own[c], T.LongType) else back
+
+    kept = df.agg(*[F.bool_and(exact(c)).alias(c) for c in doubtful]).first().asDict()
+    lossy = [f"{c} ({own[c].simpleString()} to {doubtful[c].simpleString()})" for c, same in kept.items() if same is False]
+    if lossy:
+        raise TypeError(f"values would change in {', '.join(lossy)}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.dates import FILE_PERIOD_PATTERN, file_month, file_year
 from farebox.plans.loads import copy_to_lake
-from farebox.sinks.files import PERIOD_COLUMNS, read_lake, write_lake
+from farebox.sinks.files import PERIOD_COLUMNS, read_lake, settle_types, write_lake
 from farebox.sinks.tables import register_csv_table, register_parquet_table
 from farebox.sources.csv import scan_csv
 from farebox.sources.drift import read_drifted_months
@@ -100,7 +100,8 @@ def publish_external(
 
     Rows go to ``raw/<dataset>/src_year=/src_month=`` by their file's period; the table is
     registered over that folder without copying it, its database created if missing,
-    and its partitions recovered so it returns every row right away. Returns the table.
+    and its partitions recovered so it returns every row right away. Its columns are those of all landed months,
+    also of earlier runs; months whose types are narrower are rewritten. Returns the table.
     A feed read from monthly files lands without a shuffle; pass ``rebalance`` when every
     task holds rows of many months, to trade a shuffle for fewer, larger files.
     """
@@ -108,7 +109,7 @@ def publish_external(
         "*", file_year(source_column).alias("src_year"), file_month(source_column).alias("src_month")
     )
     path = write_lake(landed, lake_root, dataset, rebalance=rebalance)
-    return register_parquet_table(spark, table, path, landed.schema, PERIOD_COLUMNS)
+    return register_parquet_table(spark, table, path, settle_types(spark, path), PERIOD_COLUMNS)
 
 
 def publish_zones_external(

@@ -33,8 +33,9 @@ from farebox.sinks.tables import (
     table_name,
 )
 from farebox.sources.csv import csv_header, scan_csv
-from farebox.sources.drift import merged_scan, read_drifted_months
+from farebox.sources.drift import file_paths, merged_scan, read_drifted_months
 from farebox.sources.fetch import fetch_files
+from farebox.sources.tables import scan_parquet
 
 # Column types of the yellow-cab feed, used to type its comma-separated export.
 YELLOW_TYPES: dict[str, T.DataType] = {
@@ -82,7 +83,7 @@ def indexed_trips(spark: SparkSession, sources: str | Sequence[str],
         indexed = with_row_index(df)
     else:
         split = ("_split_file", "_split_start")
-        files = spark.read.parquet(*paths).inputFiles()
+        files = file_paths(spark.read.parquet(*paths))
         indexed = with_row_index(read_drifted_months(spark, files, source_column=None, split_columns=split), split_columns=split)
     present = [c for c in timestamp_columns if c in indexed.columns]
     return parse_timestamps(indexed, present)
@@ -194,6 +195,19 @@ def append_trips(feed: DataFrame, target: Target, batch_rows: int = DEFAULT_BATC
     append_table(feed, target, batch_rows)
 
 
+def add_trip_file(spark: SparkSession, source: str, target: CatalogTable | str) -> None:
+    """Adds the rows of one trip file to a catalog table that lives through changes of the feed; the first file creates it.
+
+    The table gains the columns that the file adds, and widens a column whose numbers changed their type. A column that can't
+    hold both fails the load, which names it and leaves the table as it was.
+    """
+    rows, name = scan_parquet(spark, source), table_name(target)
+    if spark.catalog.tableExists(name):
+        append_table(rows, name)
+    else:
+        replace_table(rows, target)
+
+
 # ---------------------------------------------------------------- one month at a time
 
 

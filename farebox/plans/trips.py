@@ -267,17 +267,6 @@ def route_fares(trips: DataFrame, zones: DataFrame, total: str = TOTAL) -> DataF
     return _mean(_route_totals(trips, zones, total, "Unknown")).select("from_to", "trips", "fared", "avg_fare")
 
 
-ROUTE_FARES_SQL = f"""
-WITH z AS ({ZONE_NAMES_SQL})
-SELECT concat(coalesce(pu.zone, 'Unknown'), ' / ', coalesce(drp.zone, 'Unknown')) AS from_to,
-       count(*) AS trips, count(y.{TOTAL}) AS fared, avg(y.{TOTAL}) AS avg_fare
-FROM yellow_trips y
-LEFT JOIN z drp ON y.DOLocationID = drp.LocationID
-LEFT JOIN z pu ON y.PULocationID = pu.LocationID
-GROUP BY 1
-"""
-
-
 def top_route_labeled(trips: DataFrame, zones: DataFrame, total: str = TOTAL) -> DataFrame:
     """The route label (missing names as ``Unknown``) with the largest mean total.
 
@@ -288,14 +277,6 @@ def top_route_labeled(trips: DataFrame, zones: DataFrame, total: str = TOTAL) ->
     return top_k(means, "avg_fare", ["from_to"], 1)
 
 
-TOP_ROUTE_LABELED_SQL = f"""
-SELECT from_to, avg_fare FROM ({ROUTE_FARES_SQL}) r
-WHERE avg_fare IS NOT NULL
-ORDER BY avg_fare DESC, from_to ASC
-LIMIT 1
-"""
-
-
 # ---------------------------------------------------------------- speeds
 
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.operators.schema import changed_types, require_exact
+from farebox.session import new_work_path
 from farebox.sources.csv import scan_csv
-from farebox.sources.drift import merged_scan, read_drifted_months
+from farebox.sources.drift import file_paths, merged_scan, scan_widened
+from farebox.sources.footers import parquet_footers
 
 # Partition columns of the lake: the year and month of each row's source file.
 PERIOD_COLUMNS = ("src_year", "src_month")
@@ -46,9 +51,9 @@ def write_csv(df: DataFrame, dst: str, mode: str = "overwrite") -> None:
 
 
 def parquet_to_csv(spark: SparkSession, src: str | Sequence[str], dst: str) -> None:
-    """Rewrites Parquet files as CSV, losing no value (microseconds and doubles included)."""
+    """Rewrites Parquet files as CSV, losing no value (microseconds and doubles included) and no column that only some files have."""
     paths = [src] if isinstance(src, str) else list(src)
-    write_csv(spark.read.parquet(*paths), dst)
+    write_csv(scan_widened(spark, *paths), dst)
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> None:
@@ -69,10 +74,7 @@ def read_lake(spark: SparkSession, path: str, period_columns: Sequence[str] = PE
     may have landed with other columns or types: every column comes back, with the type that
     holds all its values.
     """
-    df = merged_scan(spark, path)
-    if df is None:
-        files = spark.read.parquet(path).inputFiles()
-        df = read_drifted_months(spark, files, source_column=None, base_path=path)
+    df = scan_widened(spark, path)
     return df.select(
         *[F.col(f"`{c}`").cast("bigint").alias(c) if c in period_columns else F.col(f"`{c}`") for c in df.columns]
     )
@@ -104,3 +106,29 @@ def write_lake(
         .parquet(path)
     )
     return path
+
+
+def settle_types(spark: SparkSession, path: str, partition_by: Sequence[str] = PERIOD_COLUMNS) -> T.StructType:
+    """Gives every file of a partitioned folder the same column types, and returns the schema of the whole folder.
+
+    An engine that reads the folder through one table definition needs that. Only partitions with files of another
+    type are rewritten, from a copy in the session's shared folder. Fails before it writes, naming the column, if a value would change.
+    """
+    if merged_scan(spark, path) is None:
+        whole = read_lake(spark, path, partition_by)
+        footers = parquet_footers(spark, file_paths(spark.read.parquet(path)))
+        one_of_each = {types: file for file, (types, _) in footers.items()}
+        stale = set()
+        for types, file in one_of_each.items():
+            part = spark.read.option("basePath", path).parquet(file)
+            other, _ = changed_types(part.drop(*partition_by).schema, whole.drop(*partition_by).schema)
+            if other:
+                same = [f for f, (t, _) in footers.items() if t == types]
+                require_exact(spark.read.parquet(*same), other)
+                stale |= {tuple(re.findall(r"/[^/=]+=([^/]*)", f)[-len(partition_by):]) for f in same}
+        months = [reduce(Column.__and__, [F.col(c).cast("string") == v for c, v in zip(partition_by, values)]) for values in stale]
+        staged = new_work_path(spark, "retyped")
+        whole.where(reduce(Column.__or__, months)).write.parquet(staged)
+        again = spark.read.schema(whole.schema).parquet(staged)
+        again.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return read_lake(spark, path, partition_by).schema

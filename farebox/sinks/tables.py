@@ -7,14 +7,17 @@ executors in parallel; no row passes through the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Union
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.operators.schema import changed_types, require_exact
 from farebox.session import new_table_name, new_work_path
 
 # Rows per database insert batch (the JDBC ``batchsize``).
@@ -97,13 +100,14 @@ def _write(df: DataFrame, target: Target, mode: str, batch_rows: int | None = No
     writer.saveAsTable(t.name)
 
 
-def replace_table(df: DataFrame, target: Target) -> None:
-    """Replaces the target's schema and rows; a source that fails while being read leaves the old table.
+def replace_table(df: DataFrame, target: Target, partition_by: Sequence[str] = ()) -> None:
+    """Replaces the target's schema and rows; a load that fails at any point leaves the old table.
 
     The rows are written completely before the target is touched. For a catalog table they
-    form a new table, which then takes over the name; one with a ``path`` gets a new folder
-    under that path for each load. For a folder or a database they are first written to the
-    session's shared folder. The last step of a database overwrite drops and recreates the
+    form a new table. The old one steps aside under a backup name while the new one takes over its
+    name, comes back if that fails, and is dropped only afterwards. One with a ``path`` gets a new folder
+    under that path for each load; storage keeps the folders of earlier loads. For a folder or a database rows are
+    first written to the session's shared folder. The last step of a database overwrite drops and recreates the
     table, which the database does not make atomic.
     """
     t = _as_target(target)
@@ -111,18 +115,33 @@ def replace_table(df: DataFrame, target: Target) -> None:
     if not isinstance(t, CatalogTable):
         staged = new_work_path(spark, "staged")
         df.write.parquet(staged)
-        _write(spark.read.schema(df.schema).parquet(staged), t, "overwrite")
+        _write(spark.read.schema(df.schema).parquet(staged), t, "overwrite", partition_by=partition_by)
         return
-    new = new_table_name(t.name)
+    new, backup = new_table_name(t.name), new_table_name(t.name)
     folder = f"{t.path.rstrip('/')}/load-{new.rsplit('_', 1)[-1]}" if t.path else None
     try:
-        _write(df, CatalogTable(new, folder), "errorifexists")
-        spark.sql(f"DROP TABLE IF EXISTS {t.name}")
-        spark.sql(f"ALTER TABLE {new} RENAME TO {t.name}")
+        _write(df, CatalogTable(new, folder), "errorifexists", partition_by=partition_by)
+        replaces = spark.catalog.tableExists(t.name)
+        if replaces:
+            _rename(spark, t.name, backup)
+        try:
+            _rename(spark, new, t.name)
+        except Exception:
+            if replaces:
+                _rename(spark, backup, t.name)
+            raise
+        if replaces:
+            spark.sql(f"DROP TABLE {backup}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {new}")
 
 
+def _rename(spark: SparkSession, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {to}")
+    if _is_partitioned(spark, to):  # a managed table's folder moves, and its partitions are to be found there
+        spark.sql(f"MSCK REPAIR TABLE {to} SYNC PARTITIONS")
+
+
 def create_empty_table(df: DataFrame, target: Target, partition_by: Sequence[str] = ()) -> None:
     """Replaces the target with an empty table of ``df``'s schema."""
     _write(df.limit(0), target, "overwrite", partition_by=partition_by)
@@ -132,7 +151,9 @@ def append_table(df: DataFrame, target: Target, batch_rows: int = DEFAULT_BATCH_
     """Appends rows without deduplication; database inserts go in batches of ``batch_rows``.
 
     A catalog table gains the columns that only ``df`` has (null in its older rows), and columns
-    that only the table has are null in the new rows.
+    that only the table has are null in the new rows. Where the types of a column differ, it gets the one
+    that holds all values; widening the table's own column rewrites the table. If no type does, or a value would
+    change, the append fails, names the column and leaves the table as it was.
     """
     t = _as_target(target)
     if isinstance(t, CatalogTable):
@@ -144,20 +165,42 @@ def append_table(df: DataFrame, target: Target, batch_rows: int = DEFAULT_BATCH_
 
 
 def _conformed(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with the columns of catalog table ``name`` in their order, after adding new ones to the table."""
+    """``df`` with the columns and types of catalog table ``name``, after adding and widening columns of the table."""
     spark = df.sparkSession
-    have = {c.lower() for c in spark.table(name).columns}
+    table = spark.table(name)
+    of_table, of_rows = changed_types(table.schema, df.schema)
+    require_exact(df, of_rows)
+    require_exact(table, of_table)
+    if of_table:
+        _widen_columns(table, name, of_table)
+    have = {c.lower() for c in table.columns}
     new = [f for f in df.schema.fields if f.name.lower() not in have]
     if new:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
     given = {c.lower() for c in df.columns}
     return df.select(*[
-        F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name)
+        (F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in spark.table(name).schema.fields
     ])
 
 
+def _widen_columns(table: DataFrame, name: str, types: Mapping[str, T.DataType]) -> None:
+    """Rewrites a catalog table with other types for some columns, as its files hold the old ones."""
+    spark = table.sparkSession
+    partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    path = None
+    if spark.catalog.getTable(name).tableType != "MANAGED":
+        path = re.sub(r"/load-[0-9a-f]+/?$", "", _location(spark, name))
+    replace_table(table.withColumns({c: F.col(f"`{c}`").cast(t) for c, t in types.items()}), CatalogTable(name, path), partition_by)
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table, as a path (the catalog writes it as an address, with escapes)."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    return unquote(described)
+
+
 def read_target(spark: SparkSession, target: Target) -> DataFrame:
     """Reads a target back (``spark.table`` or a JDBC read; timestamps without zone)."""
     t = _as_target(target)
@@ -175,7 +218,7 @@ def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[s
 
     The write itself asks for dynamic partition overwrite, so no session setting changes. A
     catalog table's files are written in its own folder, then its partitions are refreshed; it
-    gains columns as in :func:`append_table`. A missing table is created partitioned by
+    gains and widens columns as in :func:`append_table`. A missing table is created partitioned by
     ``partition_by``.
     """
     t = _as_target(target)
@@ -188,8 +231,7 @@ def overwrite_partitions(df: DataFrame, target: Target, partition_by: Sequence[s
             _write(df, t, "overwrite", partition_by=partition_by)
             return
         df = _conformed(df, t.name)
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {t.name}").where("col_name = 'Location'")
-        path = described.first()["data_type"]
+        path = _location(spark, t.name)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -64,3 +65,24 @@ def merged_scan(spark: SparkSession, *paths: str) -> DataFrame | None:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         return None
+
+
+def file_paths(df: DataFrame) -> list[str]:
+    """The files behind a file scan, sorted by path. Spark lists them as addresses; these are plain paths again."""
+    return sorted(map(unquote, df.inputFiles()))
+
+
+def scan_widened(spark: SparkSession, *paths: str, source_column: str | None = None) -> DataFrame:
+    """Parquet files or folders with every column that any file has, in the type that holds all its values.
+
+    One scan where the types agree. Otherwise files are read in groups of equal types; a folder keeps its partition columns.
+    ``source_column`` names each row's file, unless the data has that column.
+    """
+    df = merged_scan(spark, *paths)
+    if df is not None:
+        if source_column is None or source_column in df.columns:
+            return df
+        return df.select("*", F.col("_metadata.file_name").alias(source_column))
+    files = file_paths(spark.read.parquet(*paths))
+    folder = paths[0] if len(paths) == 1 and not set("*?[{") & set(paths[0]) else None
+    return read_drifted_months(spark, files, source_column=source_column, base_path=folder)

@@ -8,6 +8,7 @@ shared storage, so no file passes through the driver.
 
 from __future__ import annotations
 
+import re
 import shutil
 import urllib.parse
 import urllib.request
@@ -81,13 +82,13 @@ def _open_source(url: str):
 
 
 def filesystem_path(location: str):
-    """``(filesystem, path)`` for a URI or plain local path, through ``pyarrow.fs``."""
+    """``(filesystem, path)`` for a path as Spark takes it (with or without a scheme), through ``pyarrow.fs``."""
     import pyarrow.fs as pafs
 
     scheme = urllib.parse.urlparse(location).scheme
-    if scheme == "file" and not location.startswith("file://"):
-        location = "file://" + location[len("file:"):]
-    return pafs.FileSystem.from_uri(location if scheme else "file://" + location)
+    if scheme in ("", "file"):
+        return pafs.LocalFileSystem(), re.sub("^(file:)?/+", "/", location)
+    return pafs.FileSystem.from_uri(urllib.parse.quote(location, safe="/:@?&=%+,~"))
 
 
 def _copy(url: str, dest: str) -> int:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from farebox.sources.drift import scan_widened
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,10 +18,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Reads all rows and columns of Parquet files or folders (schema from the footers)."""
+    """Reads all rows and columns of Parquet files or folders.
+
+    A column that only some files have is null in the others' rows; where types differ, the wider one holds all values.
+    """
     if not paths:
         raise ValueError("no Parquet paths given")
-    return spark.read.parquet(*paths)
+    return scan_widened(spark, *paths)
 
 
 def read_feed(spark: SparkSession, *paths: str, source_column: str = "src_file") -> DataFrame:
@@ -32,12 +34,4 @@ def read_feed(spark: SparkSession, *paths: str, source_column: str = "src_file")
     comes from the scan's ``_metadata.file_name``. Data that already has the column
     (for example a lake table) is returned unchanged.
     """
-    df = scan_parquet(spark, *paths)
-    if source_column in df.columns:
-        return df
-    return df.select("*", F.col("_metadata.file_name").alias(source_column))
-
-
-def file_paths(df: DataFrame) -> Sequence[str]:
-    """Files behind a file-scan DataFrame, sorted by path (driver-side listing, no job)."""
-    return sorted(df.inputFiles())
+    return scan_widened(spark, *paths, source_column=source_column)

@@ -172,8 +172,6 @@ REPORTS = {
     "daily_max_tip": trips.DAILY_MAX_TIP_SQL,
     "largest_tip_day": trips.LARGEST_TIP_DAY_SQL,
     "destination_counts": trips.DESTINATION_COUNTS_SQL,
-    "route_fares": trips.ROUTE_FARES_SQL,
-    "top_route_labeled": trips.TOP_ROUTE_LABELED_SQL,
     "union_trip_feeds": feeds.UNION_TRIP_FEEDS_SQL,
     "monthly_counts_by_dataset": feeds.MONTHLY_COUNTS_BY_DATASET_SQL,
     "stray_rows_by_file": feeds.STRAY_ROWS_BY_FILE_SQL,
