@@ -14,6 +14,8 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.plans import demand as _demand
+from farebox.plans import drift as _drift
 from farebox.plans import feeds as _feeds
 from farebox.plans import lake as _lake
 from farebox.plans import loads as _loads
@@ -42,6 +44,10 @@ def _all_feeds(spark: SparkSession, tables_dir: str) -> dict:
     return {spec: read_table(spark, tables_dir, spec.table) for spec in _feeds.FEEDS}
 
 
+def _cabs(spark: SparkSession, tables_dir: str) -> dict:
+    return {spec: df for spec, df in _all_feeds(spark, tables_dir).items() if spec.total}
+
+
 # ---------------------------------------------------------------- trip reports
 
 
@@ -144,6 +150,18 @@ def feed_coverage(
     return _feeds.feed_coverage(spark, _all_feeds(spark, tables_dir), start, end)
 
 
+def feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _drift.feed_drift(_all_feeds(spark, tables_dir))
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _demand.trips_under_way(_cabs(spark, tables_dir))
+
+
+def forecast_demand(spark: SparkSession, tables_dir: str, day: str = _demand.DEFAULT_FORECAST_DAY) -> DataFrame:
+    return _demand.forecast_demand(_cabs(spark, tables_dir), _zones(spark, tables_dir), day)
+
+
 def base_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feeds.base_activity_by_month(read_table(spark, tables_dir, _feeds.FHV.table))
 
@@ -157,8 +175,7 @@ def negative_amounts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cabs = {spec: df for spec, df in _all_feeds(spark, tables_dir).items() if spec.total}
-    return _revenue.monthly_zone_revenue(cabs, _zones(spark, tables_dir))
+    return _revenue.monthly_zone_revenue(_cabs(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def route_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:

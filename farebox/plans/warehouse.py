@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.dates import file_period
+from farebox.operators.copies import each_copy
 from farebox.operators.joins import is_small
 from farebox.plans.feeds import GREEN, YELLOW, FeedSpec
 from farebox.plans.zones import MAX_ZONE_ROWS, ZONE_NAMES_SQL, zone_names
@@ -19,8 +20,6 @@ TRIP_COLUMNS = {
     "tolls_amount": "double", "ehail_fee": "double", "improvement_surcharge": "double", "total_amount": "double",
     "congestion_surcharge": "double", "src_file": "string",
 }
-# Copies of one row that a task writes at once; more of them are dealt to several tasks.
-COPIES_AT_ONCE = 10_000
 
 
 def cab_trips(df: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -46,12 +45,7 @@ def mark_repeats(trips: DataFrame, file_column: str = "src_file") -> DataFrame:
     counted = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     equal = Window.partitionBy(*[F.col(f"`{c}`") for c in trips.columns if c != file_column])
     first = counted.withColumn("_first", F.col(file_column).eqNullSafe(F.min(file_column).over(equal)))
-    few = first.where(F.col("_copies") <= COPIES_AT_ONCE).withColumn("_from", F.lit(1).cast("bigint"))
-    starts = F.sequence(F.lit(1).cast("bigint"), F.col("_copies"), F.lit(COPIES_AT_ONCE).cast("bigint"))
-    many = first.where(F.col("_copies") > COPIES_AT_ONCE).withColumn("_from", F.explode(starts))
-    many = many.repartition(*columns, "_from")
-    last = F.least(F.col("_copies"), F.col("_from") + COPIES_AT_ONCE - 1)
-    copies = few.unionAll(many).withColumn("_copy", F.explode(F.sequence("_from", last)))
+    copies = each_copy(first, "_copies", "_copy")
     return copies.select(*columns, (~F.col("_first") | (F.col("_copy") > 1)).alias("repeat"))
 
 

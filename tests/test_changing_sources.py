@@ -10,10 +10,11 @@ from helpers import data_dir, duck_for, rows_of, sql_rows
 from pyspark.sql import functions as F
 
 from farebox import jobs
+from farebox.operators.copies import COPIES_AT_ONCE
 from farebox.plans.loads import add_trip_file
 from farebox.plans.refresh import read_loads, read_refreshed, refresh_changed_files
 from farebox.plans.tips import predict_tips
-from farebox.plans.warehouse import COPIES_AT_ONCE, CHECKED_TRIPS_SQL, mark_repeats
+from farebox.plans.warehouse import CHECKED_TRIPS_SQL, mark_repeats
 from farebox.session import new_table_name
 
 
