@@ -6,21 +6,21 @@ The join works on sets of n-grams and follows the relations between sets:
 * Index lists are split by position (which of a set's hashed minima they hold), so a lookup
   skips all others. Two sets at the threshold share one of the lists but for a chance of 1 in
   10^10, and each pair found is then compared exactly.
-* In each list one set, the pivot, is compared with the others. As 1 - similarity is a
-  distance, its answers settle those of the sets near it: what is further from the pivot than
-  the threshold and their own distance together cannot be linked to them.
-* What is left undecided goes on only if it can still link two components: members that a set
-  shares with no other undecided one bound how similar it can be to any of them. So a group of
-  n copies costs about n comparisons rather than n squared.
+* In each list one set, the pivot, is compared with the others. Its answers settle most of those between
+  the others: two sets that differ from the pivot in few members are both linked to it, and two that
+  differ from it in many are linked only if they mostly share these differences (see :func:`_still_open`).
+* What is left undecided goes on only if it can still link two components. So a group of n near copies
+  costs about n comparisons rather than n squared, whether they are linked or just too different.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
@@ -34,6 +34,8 @@ from farebox.session import ship_package
 LISTS, MINIMA = 32, 3
 #: Each round after the first has so many times the pivots of the one before.
 MORE_PIVOTS = 64
+#: Bits of the sketch of a set's differences from a pivot.
+SKETCH_BITS = 512
 #: A set's members are 52-bit hashes; the other bits hold the text's place while sorting.
 MEMBER_BITS, SORTED_TEXTS = 52, 1 << 12
 
@@ -95,16 +97,19 @@ def _member_bytes(ngram: int):
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact intersection and union sizes of pairs of sets."""
+    """Exact intersection and union sizes of pairs of sets, and a sketch of the members that only one of both has."""
     for batch in batches:
-        both = []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            merged = np.sort(np.concatenate([a, b]))
-            common = int((merged[1:] == merged[:-1]).sum())
-            both.append((common, len(merged) - common))
-        common, union = zip(*both) if both else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(union, pa.int64())], names=["pivot", "doc", "common", "all"])
+        common, union, sketches = [], [], np.zeros((len(batch), SKETCH_BITS), dtype=bool)
+        for i, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
+            merged = np.sort(np.concatenate([np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)]))
+            twice = merged[1:] == merged[:-1]
+            common.append(int(twice.sum()))
+            union.append(len(merged) - common[-1])
+            sketches[i, merged[~(np.append(twice, False) | np.append(False, twice))] % np.uint64(SKETCH_BITS)] = True
+        words = pa.array(np.packbits(sketches, axis=1).view(np.int64).ravel())
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * (SKETCH_BITS // 64)), words)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(union, pa.int64()), lists],
+                                         names=["pivot", "doc", "common", "all", "sketch"])
 
 
 def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,35 +121,41 @@ def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _answers(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``pivot``, ``doc``, whether they are ``linked``, and their ``distance``, for distinct pairs."""
+    """``pivot``, ``doc``, whether they are ``linked``, their ``common`` members, all of both and the ``sketch`` of the others, for distinct pairs."""
     of_pivot = members.select(F.col("doc").alias("pivot"), F.col("members").alias("pivot_members"))
     ends = pairs.join(members, "doc").join(of_pivot, "pivot").select("pivot", "doc", "pivot_members", "members")
-    compared = ends.mapInArrow(_compare, "pivot bigint, doc bigint, common bigint, all bigint")
-    return stored(compared.select(
-        "pivot", "doc", (F.col("common") * 100 >= F.col("all") * percent).alias("linked"), (1 - F.col("common") / F.col("all")).alias("distance")), "answers")
+    compared = ends.mapInArrow(_compare, "pivot bigint, doc bigint, common bigint, all bigint, sketch array<bigint>")
+    return stored(compared.withColumn("linked", F.col("common") * 100 >= F.col("all") * percent), "answers")
 
 
 def _still_open(entries: DataFrame, links: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The entries (``list``, ``doc``) that may still link two components, with ``component``, size ``n`` and ``room``.
+    """The entries (``pivot``, ``doc``, ``size``, ``lacks``, ``others``, ``weight``, ``sketch``) that may still link two components, with ``component``.
 
-    Two sets of a and b members at the threshold have at least percent / (100 + percent) of a + b in
-    common. A set's members that no other undecided set has are never among those, so the set can
-    only be linked to sets of up to ``room`` / percent members.
+    Let a set lack m of the ``size`` members of its pivot, and have e others. Two such
+    sets that agree in s of these differences have a similarity of the threshold t or more exactly if
+    (m + t e) of the one and of the other, less (1 - t) ``size``, come to (1 + t) s at most. ``weight`` is 100 (m + t e).
+    Members that neither a pivot nor another undecided set has are in no agreement. The rest of e is ``shared``, so
+    s is at most the smaller m and the smaller ``shared`` together.
     """
-    docs = entries.select("doc").distinct()
-    open_members = members.join(docs, "doc")
-    holders = open_members.mapInArrow(_member_rows, "doc bigint, member bigint").groupBy("member").agg(F.count("*").alias("sets"), F.min("doc").alias("doc"))
-    alone = holders.where("sets = 1").groupBy("doc").agg(F.count("*").alias("alone"))
-    n = F.col("n")
-    room = ((n - F.coalesce("alone", F.lit(0))) * (100 + percent) - n * percent).alias("room")
-    sized = open_members.select("doc", (F.length("members") / 8).cast("long").alias("n")).join(alone, "doc", "left")
-    placed = sized.join(connected_components(links), F.col("doc") == F.col("node"), "left").select(
-        "doc", "n", room, F.coalesce("component", "doc").alias("component"))
-    known = stored(entries.join(placed, "doc"), "undecided")
-    least = known.groupBy("list").agg(F.min("n").alias("least"))
-    able = known.join(least, "list").where(F.col("least") * percent <= F.col("room")).drop("least")
-    several = able.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("list")
-    return stored(able.join(several, "list"), "open")
+    docs, pivots = (stored(entries.select(F.col(c).alias("doc")).distinct(), c) for c in ("doc", "pivot"))
+    held = members.join(docs.unionAll(pivots).distinct(), "doc").mapInArrow(_member_rows, "doc bigint, member bigint")
+    alone = held.groupBy("member").agg(F.count("*").alias("sets"), F.min("doc").alias("doc")).where("sets = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+    placed = docs.join(alone, "doc", "left").join(connected_components(links), F.col("doc") == F.col("node"), "left").select(
+        "doc", F.coalesce("alone", F.lit(0)).alias("alone"), F.coalesce("component", "doc").alias("component"))
+    known = entries.join(placed, "doc").withColumn("shared", F.col("others") - F.col("alone")).drop("alone")
+    known = stored(known, "undecided")
+    gain, spare = (F.col("lacks") + F.col("shared")) * (100 + percent), F.col("size") * (100 - percent)
+    best = known.groupBy("pivot").agg(F.min("weight").alias("lightest"), F.min(F.col("weight") - gain).alias("nearest"))
+    able = known.join(best, "pivot").where(
+        (F.col("weight") + F.col("nearest") <= spare) & (F.col("weight") - gain + F.col("lightest") <= spare)).drop("lightest", "nearest")
+    several = able.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("pivot")
+    return stored(able.join(several, "pivot"), "open")
+
+
+def _agreements(of: str, other: str) -> Column:
+    """At most so many differences of one set are also those of another: all but the bits of its sketch that the other lacks."""
+    bits = [F.bit_count(F.get(f"{of}sketch", F.lit(i)).bitwiseAND(F.bitwise_not(F.get(f"{other}sketch", F.lit(i))))) for i in range(SKETCH_BITS // 64)]
+    return F.col(f"{of}lacks") + F.col(f"{of}others") - reduce(Column.__add__, bits)
 
 
 def _links(docs: DataFrame, sets: DataFrame, percent: int, ngram: int) -> DataFrame:
@@ -161,19 +172,29 @@ def _links(docs: DataFrame, sets: DataFrame, percent: int, ngram: int) -> DataFr
     answers = _answers(led.select("pivot", "doc").distinct(), members, percent)
     linked = lambda found: found.where("linked").select(F.col("pivot").alias("a"), F.col("doc").alias("b"))
     links = linked(answers)
-    told = led.join(answers, ["pivot", "doc"])
-    nearest = told.where("not linked").groupBy("list").agg(F.min("distance").alias("nearest"))
-    undecided = ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9)
-    left, pivots = told.join(nearest, "list").where(undecided).select("list", "doc"), MORE_PIVOTS
+    # Differences tell most where they are small. So a list is judged by the set that is nearest to most of
+    # its sets among those they were compared with, which may lead another list.
+    nearest = answers.groupBy("doc").agg(F.max_by("pivot", F.struct(F.col("common") / F.col("all"), -F.col("pivot"))).alias("near"))
+    votes = led.join(nearest, "doc").groupBy("list", "near").count()
+    centres = votes.groupBy("list").agg(F.max_by("near", F.struct("count", -F.col("near"))).alias("pivot"))
+    judged = stored(led.select("list", "doc").join(centres, "list").where("doc != pivot").select("pivot", "doc").distinct(), "judged")
+    further = _answers(judged.join(answers, ["pivot", "doc"], "left_anti"), members, percent)
+    links = links.unionAll(linked(further))
+    told = judged.join(answers.unionByName(further), ["pivot", "doc"])
+    sizes = members.select(F.col("doc").alias("pivot"), (F.length("members") / 8).cast("bigint").alias("size"))
+    lacks, others = F.col("size") - F.col("common"), F.col("all") - F.col("size")
+    left, pivots = told.join(sizes, "pivot").select(
+        "pivot", "doc", "size", lacks.alias("lacks"), others.alias("others"), (100 * lacks + percent * others).alias("weight"), "sketch"), MORE_PIVOTS
     while not (open_ := _still_open(left, links, members, percent)).isEmpty():
-        place = F.row_number().over(Window.partitionBy("list").orderBy("doc"))
+        place = F.row_number().over(Window.partitionBy("pivot").orderBy("doc"))
         first = open_.withColumn("place", place).where(F.col("place") <= pivots).select(
-            "list", *[F.col(c).alias(f"pivot_{c}") for c in ("component", "n", "room")], F.col("doc").alias("pivot"))
-        able = (F.col("n") * percent <= F.col("pivot_room")) & (F.col("pivot_n") * percent <= F.col("room"))
-        pairs = open_.join(first, "list").where((F.col("doc") > F.col("pivot")) & (F.col("component") != F.col("pivot_component")) & able)
-        links = links.unionAll(linked(_answers(pairs.select("pivot", "doc").distinct(), members, percent)))
-        last = first.groupBy("list").agg(F.max("pivot").alias("last"))
-        left, pivots = open_.join(last, "list").where("doc > last").select("list", "doc"), pivots * MORE_PIVOTS
+            "pivot", *[F.col(c).alias(f"other_{c}") for c in ("doc", "component", "weight", "lacks", "others", "shared", "sketch")])
+        agree = F.least(F.least("lacks", "other_lacks") + F.least("shared", "other_shared"), _agreements("", "other_"), _agreements("other_", ""))
+        able = F.col("weight") + F.col("other_weight") - F.col("size") * (100 - percent) <= agree * (100 + percent)
+        pairs = open_.join(first, "pivot").where((F.col("doc") > F.col("other_doc")) & (F.col("component") != F.col("other_component")) & able)
+        links = links.unionAll(linked(_answers(pairs.select(F.col("other_doc").alias("pivot"), "doc").distinct(), members, percent)))
+        last = first.groupBy("pivot").agg(F.max("other_doc").alias("last"))
+        left, pivots = open_.join(last, "pivot").where("doc > last").select(*left.columns), pivots * MORE_PIVOTS
     return links
 
 

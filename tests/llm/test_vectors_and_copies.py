@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
-from farebox.llm import top_k
+from farebox.llm import jaccard_join, top_k
 from farebox.llm.components import connected_components
 from farebox.llm.jaccard_join import jaccard_components
 
@@ -75,6 +75,26 @@ def test_groups_equal_brute_force(spark):
     assert jaccard_components(frame.limit(0)).count() == 0
 
 
+def test_comparisons_grow_no_faster_than_a_group_of_near_copies(spark, monkeypatch):
+    compared, answers = [], jaccard_join._answers
+
+    def counted(pairs, members, percent):
+        found = answers(pairs, members, percent)
+        compared[-1] += found.count()
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_answers", counted)
+    rng = np.random.default_rng(8)
+    for size in (150, 300):
+        base = [f"w{i}" for i in range(200)]
+        # Most copies are linked to few others, many to none.
+        rows = [(i, " ".join(w if rng.random() > 0.03 else f"x{rng.integers(10**9)}" for w in base)) for i in range(size)]
+        compared.append(0)
+        found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(map(tuple, found.collect())) == brute_force(rows)
+    assert compared[1] <= 2.5 * compared[0]
+
+
 def test_different_texts_with_one_id_both_stay(spark):
     texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("one", "two")]
     docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0])], "doc_id long, text string")
