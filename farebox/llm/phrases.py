@@ -31,6 +31,8 @@ WORD_BITS = 21
 #: Phrases that a task's trie holds, and a container before it bursts.
 TRIE_PHRASES, CONTAINER_PHRASES = 3_000_000, 4096
 ROWS_AT_ONCE = 200_000
+#: Parts that each language's phrases are ranked in before they are ranked together.
+RANKED_PARTS = 64
 #: Bits of the table of frequent pairs: so many for each pair, up to the most that is broadcast (16 MB).
 BITS_PER_PAIR, MOST_BITS = 16, 1 << 27
 
@@ -258,6 +260,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, text: str =
     """
     counts, totals = count_phrases(docs, least, text, lang)
     scored = stored(score_phrases(counts), "phrase-scores")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = without_fragments(scored).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    place = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    # The best of each part first, so that the last task of a language has a bounded number of phrases to sort.
+    some = without_fragments(scored).withColumn("rank", place(F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS)))).where(F.col("rank") <= top)
+    ranked = some.withColumn("rank", place()).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
