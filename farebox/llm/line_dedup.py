@@ -1,22 +1,22 @@
-"""Removing passages that many documents share, by content-defined chunks of lines.
+"""Removing passages that many documents share, by chunks of whole lines.
 
-A chunk begins at every line and ends with the line in which it reaches a fixed length, so the
-same passage gives the same chunks wherever it stands and whatever lines it is made of. The
-chunks overlap; those that occur in several texts cover all of a shared passage and nothing
-else. The first document keeps the passage and the others lose its lines.
+Every line is hashed once, and a chunk is a run of these hashes. A chunk begins at every line
+and takes in the lines that begin within a fixed length of it, so the same passage gives the
+same chunks wherever it stands. The chunks overlap; those that occur in several texts cover all
+of a shared passage and nothing else. The lines behind them are compared byte by byte before
+any is removed. The first document keeps the passage and the others lose its lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import stored
+from farebox.operators.joins import bounded_broadcast
 
 #: Characters from which a run of lines is a passage: some 40 words.
 LONG = 200
-#: At each line's beginning, the fewest whole lines that have ``LONG`` characters.
-CHUNK = rf"(?dm)^(?=((?s:.{{{LONG}}})[^\n]*))"
 
 
 def chunks_of(text: Column) -> Column:
@@ -24,39 +24,79 @@ def chunks_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def chunk_key(chunk: Column) -> Column:
-    """Names a chunk by two independent hashes and the length."""
-    return F.struct(F.xxhash64(chunk).alias("a"), F.hash(chunk).alias("b"), F.length(chunk).alias("n"))
+def line_hash(line: Column) -> Column:
+    """Names a line. Different lines with one name are told apart by their bytes later."""
+    return F.xxhash64(line)
 
 
-def _line_feeds(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+def line_chunks(docs: DataFrame) -> DataFrame:
+    """The chunks of every text: ``doc_id``, ``of`` (the text's hash), ``key`` and ``place``.
 
-
-def long_chunks(text: Column) -> Column:
-    """Key, first line and end (the line after the last) of the text's chunks of ``LONG`` characters.
-
-    Chunks that grow forwards leave out short lines after a passage's last long one. Chunks that
-    grow backwards have these; their places count from the text's end and are zero or less. Those
-    that a forward chunk equals are left out.
+    ``key`` holds the hashes of the chunk's lines, ``place`` its first line and its end (the line
+    after the last). Chunks that grow forwards leave out short lines after a passage's last long
+    one; chunks that grow backwards have these, and are left out where a forward one equals them.
+    A chunk has at most ``LONG`` lines, however long a line is.
     """
-    forwards = F.transform(F.regexp_extract_all(text, F.lit(CHUNK), F.lit(1)), lambda c, i: F.struct(
-        chunk_key(c).alias("key"), i.alias("first"), (i + _line_feeds(c) + 1).alias("end")))
-    backwards = F.transform(F.regexp_extract_all(F.reverse(text), F.lit(CHUNK), F.lit(1)), lambda c, i: F.when(
-        (F.locate("\n", c) > 0) & (F.length(c) - F.locate("\n", c) >= LONG),
-        F.struct(chunk_key(c).alias("key"), (-i - _line_feeds(c) - 1).alias("first"), (-i).alias("end"))))
-    return F.concat(forwards, F.filter(backwards, lambda c: c.isNotNull()))
+    hashed = F.transform(chunks_of(F.col("text")), lambda line: F.struct(line_hash(line).alias("hash"), F.length(line).alias("n")))
+    # An outer explode, as Spark would hash the lines a second time to filter for an inner one.
+    lines = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("of"), F.posexplode_outer(hashed).alias("line", "found"))
+    lines = lines.where("line is not null").select("doc_id", "of", "line", "found.hash", "found.n")
+    lines = lines.repartition("doc_id", "of").dropDuplicates(["doc_id", "of", "line"])  # repeated rows count once
+
+    text = Window.partitionBy("doc_id", "of")
+    placed = lines.withColumn("end", F.sum(F.col("n") + 1).over(text.orderBy("line").rowsBetween(Window.unboundedPreceding, 0)))
+    placed = placed.withColumn("start", F.col("end") - F.col("n") - 1)
+    ahead, back = text.orderBy("start").rangeBetween(0, LONG - 1), text.orderBy("end").rangeBetween(1 - LONG, 0)
+    chunks = placed.select(
+        "doc_id", "of", "line", "start", "end",
+        F.collect_list("hash").over(ahead).alias("ahead"), F.max("end").over(ahead).alias("ahead_end"),
+        F.collect_list("hash").over(back).alias("back"), F.min("start").over(back).alias("back_start"))
+    place = lambda first, end: F.struct(first.cast("int").alias("first"), end.cast("int").alias("end"))
+    forwards = F.when(F.col("ahead_end") - F.col("start") > LONG, F.struct(
+        F.col("ahead").alias("key"), place(F.col("line"), F.col("line") + F.size("ahead")).alias("place")))
+    backwards = F.when(F.col("start") - F.col("back_start") >= LONG, F.struct(
+        F.col("back").alias("key"), place(F.col("line") + 1 - F.size("back"), F.col("line") + 1).alias("place")))
+    both = chunks.select("doc_id", "of", F.explode(F.array(forwards, backwards)).alias("chunk"))
+    return both.where("chunk is not null").select("doc_id", "of", "chunk.key", "chunk.place")
+
+
+def _pairs(places: Column, first: Column, last: Column) -> tuple[Column, Column]:
+    """The places with one more before them, and with one more after them."""
+    edge = lambda at: F.array(F.struct(at.cast("int").alias("first"), at.cast("int").alias("end")))
+    return F.concat(edge(first), places), F.concat(places, edge(last))
+
+
+def _lines_at(text: Column, runs: Column) -> Column:
+    """The text's lines in runs of ``first`` and ``end``. One split serves all, as a lambda's variable is computed once."""
+    return F.transform(F.array(chunks_of(text)), lambda lines: F.flatten(F.transform(
+        runs, lambda r: F.slice(lines, r["first"] + 1, r["end"] - r["first"]))))[0]
 
 
 def _without(text: Column, lost: Column) -> Column:
     """The text without the lines of ``lost``, whose places are in order; the steps are linear in both."""
-    lines = chunks_of(text)
-    before = F.concat(F.array(F.struct(F.lit(0).alias("first"), F.lit(0).alias("end"))), lost)
-    after = F.concat(lost, F.array(F.struct((_line_feeds(text) + 1).alias("first"), (_line_feeds(text) + 1).alias("end"))))
-    gaps = F.filter(F.zip_with(before, after, lambda b, a: F.struct(b["end"].alias("first"), a["first"].alias("end"))), lambda g: g["end"] > g["first"])
-    # One split for all gaps: as a lambda's variable the lines are computed once.
-    kept = F.transform(F.array(lines), lambda whole: F.flatten(F.transform(gaps, lambda g: F.slice(whole, g["first"] + 1, g["end"] - g["first"]))))
-    return F.array_join(kept[0], "\n")
+    before, after = _pairs(lost, F.lit(0), F.size(chunks_of(text)))
+    gaps = F.zip_with(before, after, lambda b, a: F.struct(b["end"].alias("first"), a["first"].alias("end")))
+    return F.array_join(_lines_at(text, F.filter(gaps, lambda g: g["end"] > g["first"])), "\n")
+
+
+def _covered(places: Column) -> Column:
+    """Places in order, cut so that none overlaps the one before."""
+    before, _ = _pairs(places, F.lit(0), F.lit(0))
+    return F.zip_with(F.slice(before, 1, F.size(places)), places, lambda b, p: F.struct(F.greatest(b["end"], p["first"]).alias("first"), p["end"].alias("end")))
+
+
+def _named_lines(rows: DataFrame, places: str) -> DataFrame:
+    """Name and text of the lines at some places of each row."""
+    lines = rows.where(F.col(places).isNotNull()).select("doc_id", "of", F.explode(_lines_at(F.col("text"), _covered(F.col(places)))).alias("line"))
+    return lines.select("doc_id", "of", line_hash(F.col("line")).alias("hash"), "line")
+
+
+def _keep_doubtful(rows: DataFrame, doubtful: DataFrame) -> DataFrame:
+    """Takes chunks out of ``lost`` that have a line whose name is among ``doubtful``."""
+    found = _named_lines(rows, "lost").join(bounded_broadcast(doubtful), "hash").groupBy(F.col("doc_id").alias("found_id"), F.col("of").alias("found_of"))
+    rows = rows.join(found.agg(F.collect_set("hash").alias("names")), (F.col("doc_id") == F.col("found_id")) & (F.col("of") == F.col("found_of")), "left")
+    sure = lambda place: ~F.exists(_lines_at(F.col("text"), F.array(place)), lambda line: F.array_contains("names", line_hash(line)))
+    return rows.withColumn("lost", F.when(F.col("names").isNull(), F.col("lost")).otherwise(F.filter("lost", sure)))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -67,27 +107,31 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     characters. It stays in the smallest ``doc_id`` that has it, and in documents whose whole text
     equals that one's; other documents lose it, also if little or nothing of them is left. Equal
     texts so stay equal, for near-duplicate removal to find. Repeats within one document are no
-    matter of this step. Null and empty texts and rows without an id pass unchanged, repeated
-    rows are treated alike, and an empty table gives an empty one.
+    matter of this step. Chunks with a line whose hash also stands for other bytes stay. Null and
+    empty texts and rows without an id pass unchanged, repeated rows are treated alike, and an
+    empty table gives an empty one. A line may have any length.
 
     Grouping first combines equal chunks within each task, so a passage in a third of all
     documents arrives as one row per task.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("of"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_chars")]).alias("row"))
-    # An outer explode, as Spark would compute the chunks a second time to filter for an inner one.
-    # What a text needs once is computed in a step before, as the explode's own step runs for each chunk.
-    known = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("of"), (_line_feeds(F.col("text")) + 1).alias("lines"))
-    exploded = known.select("doc_id", "of", "lines", F.explode_outer(long_chunks(F.col("text"))).alias("chunk"))
-    shift = F.when(F.col("chunk.first") < 0, F.col("lines")).otherwise(0)
-    places = stored(exploded.where("chunk is not null").select(
-        "doc_id", "of", "chunk.key", F.struct((F.col("chunk.first") + shift).alias("first"), (F.col("chunk.end") + shift).alias("end")).alias("place")), "chunks")
-    repeated = places.groupBy("key").agg(
+    chunks = stored(line_chunks(docs), "chunks")
+    repeated = chunks.groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.min_by("of", "doc_id").alias("first_of"), F.min("of").alias("least"), F.max("of").alias("most"))
-    repeated = repeated.where("least < most").drop("least", "most")
-    lost = places.join(repeated, "key").where("doc_id > first_id and of != first_of")
-    lost = lost.groupBy(F.col("doc_id").alias("lost_id"), F.col("of").alias("lost_of")).agg(F.array_sort(F.collect_set("place")).alias("lost"))
-
-    joined = rows.join(lost, (F.col("doc_id") == F.col("lost_id")) & (F.col("of") == F.col("lost_of")), "left")
-    cleaned = joined.withColumn("cleaned", F.when(F.col("lost").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("lost"))))
-    order = [F.col("cleaned").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chars"]
+    shared = chunks.join(repeated.where("least < most").drop("least", "most"), "key").withColumn("goes", F.expr("doc_id > first_id and of != first_of"))
+    shared = shared.where("goes or (doc_id = first_id and of = first_of)").groupBy(F.col("doc_id").alias("shared_id"), F.col("of").alias("shared_of")).agg(
+        F.array_sort(F.collect_set("place")).alias("places"),
+        F.array_sort(F.collect_set(F.when(F.col("goes"), F.col("place")))).alias("lost"))
+
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "removed_chars")]
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("of"), F.struct(F.lit(0), *others).alias("row"))
+    rows = stored(rows.join(shared, (F.col("doc_id") == F.col("shared_id")) & (F.col("of") == F.col("shared_of")), "left").drop("shared_id", "shared_of"), "shared-passages")
+
+    # Equal lines first combine within each task, so a common one arrives as one row per task.
+    bytes_of = _named_lines(rows, "places").groupBy("hash").agg(F.min("line").alias("least"), F.max("line").alias("most"))
+    doubtful = stored(bytes_of.where("least != most").select("hash"), "doubtful-lines")
+    if not doubtful.isEmpty():
+        rows = _keep_doubtful(rows, doubtful)
+
+    cleaned = rows.withColumn("cleaned", F.when(F.size("lost") > 0, _without(F.col("text"), F.col("lost"))).otherwise(F.col("text")))
+    order = [F.col("cleaned").alias("text") if c == "text" else F.col("doc_id") if c == "doc_id" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chars"]
     return cleaned.select(*order, F.coalesce(F.length("text") - F.length("cleaned"), F.lit(0)).cast("long").alias("removed_chars"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
+from farebox.llm import line_dedup
 from farebox.llm.licenses import find_licenses, template_table
 from farebox.llm.line_dedup import chunks_of, remove_repeated_chunks
 from farebox.llm.quality import clean_documents
@@ -82,6 +84,46 @@ def test_passages_go_whatever_share_of_a_document_they_make_up(spark):
     assert out[5].removed_chars == len(passage)
 
 
+def test_a_very_long_line_after_many_short_ones_passes(spark):
+    script = "x" * 20_000_000
+    texts = ["\n".join(["a"] * 95) + f"\n{script}\nmine", f"{PROSE}\n{script}", "b\n" * 50_000 + "end"]
+    out = remove_repeated_chunks(docs(spark, texts)).select("doc_id", F.xxhash64("text").alias("h"), "removed_chars")
+    expected = docs(spark, [texts[0], PROSE, "b\n" * 50_000 + "end"]).select("doc_id", F.xxhash64("text").alias("h"))
+    assert out.join(expected, ["doc_id", "h"]).count() == 3
+    assert {r.doc_id: r.removed_chars for r in out.collect()} == {0: 0, 1: len(script) + 1, 2: 0}
+
+
+def test_lines_with_one_hash_are_told_apart_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "line_hash", lambda line: F.length(line).cast("long"))
+    same, one, other = "s" * 300, "a" * 250, "b" * 250
+    texts = [f"{same}\n0\n{one}", f"{same}\n12\n{other}", f"{one}\n345"]
+    out = {r.doc_id: r.text for r in remove_repeated_chunks(docs(spark, texts)).collect()}
+    assert out == {0: texts[0], 1: f"12\n{other}", 2: texts[2]}
+
+
+def brute_force_removal(texts, long=200):
+    """Takes each run of whole lines with ``long`` characters out of all texts but the first that has it."""
+    lines, first = [t.split("\n") for t in texts], {}
+    spans = lambda ls: [(i, j) for i in range(len(ls)) for j in range(i + 1, len(ls) + 1) if sum(map(len, ls[i:j])) + j - i > long]
+    for d, ls in enumerate(lines):
+        for i, j in spans(ls):
+            first.setdefault(tuple(ls[i:j]), d)
+    out = []
+    for d, ls in enumerate(lines):
+        lost = {k for i, j in spans(ls) if first[tuple(ls[i:j])] < d and texts[first[tuple(ls[i:j])]] != texts[d] for k in range(i, j)}
+        out.append("\n".join(line for k, line in enumerate(ls) if k not in lost))
+    return out
+
+
+def test_removal_equals_brute_force_on_mixed_lines(spark):
+    rng = random.Random(5)
+    pool = ["", "x", *(f"line {i} " + "w" * rng.choice([5, 30, 60, 120, 198, 199, 200, 230]) for i in range(25))]
+    passages = [[rng.choice(pool) for _ in range(rng.randint(1, 9))] for _ in range(8)]
+    texts = ["\n".join(line for _ in range(rng.randint(1, 5)) for line in rng.choice([*passages, [rng.choice(pool)]])) for _ in range(60)]
+    out = {r.doc_id: r.text for r in remove_repeated_chunks(docs(spark, texts)).collect()}
+    assert [out[i] for i in range(len(texts))] == brute_force_removal(texts)
+
+
 def test_notices_are_found_wherever_they_stand(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"
     texts = [PROSE, f"{PROSE}\nReleased under the MIT License.", f"{PROSE} {notice.upper()} {PROSE}", None, "", "Released under",
