@@ -22,6 +22,8 @@ from farebox.session import ship_package
 SYMBOLS = byte_set("#*$%&|<>")
 LOUD = byte_set("!?")
 STOPS = byte_set(".!?,;:\"')")
+#: Marks that open a heading, a list item or a quote when they stand alone before a line's text.
+HASH, BULLETS = byte_set("#"), byte_set("*>")
 
 #: Lines of web pages that say nothing of their own, in lower case.
 BOILERPLATE = (
@@ -34,9 +36,10 @@ BOILERPLATE = (
 class LineRules:
     """When a line fails, and when a document has lost too much.
 
-    ``symbols_per_word``: more markup and table symbols than this are navigation.
+    ``symbols_per_word``: more markup and table symbols than this are navigation. The mark that opens
+    a heading, a list item or a quote doesn't count.
     ``loud_per_word``: more exclamation and question marks than this are shouting.
-    ``unstopped_words``: a line of at least so many words needs some punctuation.
+    ``unstopped_words``: a line of at least so many words needs some punctuation, of whatever script.
     ``short_words``: a line with a boilerplate phrase fails if it has at most so many words.
     ``lost_share``: a document is rejected when more than this share of its words was in failing lines.
     """
@@ -57,17 +60,37 @@ ADDED = T.StructType([
 ])
 
 
+def _lines_of(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    data = texts.data.tobytes()
+    return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary()).cast(pa.string())
+
+
+def _stopped(lines: pa.Array) -> np.ndarray:
+    """Which lines have punctuation of a script other than Latin, as in Hindi, Arabic or Chinese."""
+    beyond_ascii = pc.replace_substring_regex(lines, r"[\x00-\x7F]+", "")
+    return pc.match_substring_regex(beyond_ascii, r"\p{Po}|\p{Pe}|\p{Pf}").to_numpy(zero_copy_only=False)
+
+
+def _opening_marks(texts: Texts, first: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How many symbols of each line only mark it as a heading, a list item or a quote."""
+    starts, ends = texts.starts[first], texts.ends[first]
+    size, count = ends - starts, lambda table: texts._between(table[texts.data], starts, ends)
+    marks = ((size <= 6) & (count(HASH) == size)) | ((size == 1) & (count(BULLETS) == 1))
+    return np.where(marks & (words > 1), size, 0)
+
+
 def _failing(texts: Texts, rules: LineRules) -> np.ndarray:
     starts, ends, first = texts.lines
     words = np.diff(np.append(first, len(texts.starts)))
     count = lambda table: texts._between(table[texts.data], starts, ends)
-    failing = (count(SYMBOLS) > rules.symbols_per_word * words) | (count(LOUD) > rules.loud_per_word * words)
-    failing |= (words >= rules.unstopped_words) & (count(STOPS) == 0)
+    symbols = count(SYMBOLS) - _opening_marks(texts, first, words)
+    failing = (symbols > rules.symbols_per_word * words) | (count(LOUD) > rules.loud_per_word * words)
+    unstopped = np.flatnonzero(~failing & (words >= rules.unstopped_words) & (count(STOPS) == 0))
+    if len(unstopped):
+        failing[unstopped[~_stopped(_lines_of(texts, starts[unstopped], ends[unstopped]))]] = True
     short = np.flatnonzero(~failing & (words <= rules.short_words))
     if len(short) and rules.boilerplate:
-        data = texts.data.tobytes()
-        lines = pa.array([data[starts[i] : ends[i]] for i in short], pa.binary()).cast(pa.string())
-        lower, phrase = pc.ascii_lower(lines), np.zeros(len(short), dtype=bool)
+        lower, phrase = pc.ascii_lower(_lines_of(texts, starts[short], ends[short])), np.zeros(len(short), dtype=bool)
         for words_of in rules.boilerplate:
             phrase |= pc.match_substring(lower, words_of).to_numpy(zero_copy_only=False)
         failing[short[phrase]] = True

@@ -1,7 +1,8 @@
 """Words and lines of many texts at once, as numpy arrays over their bytes.
 
 A word is a run of anything but ASCII white space. Equal words, lines and word windows
-get equal 64-bit hashes; unequal ones meet with a chance of about 1 in 10^19 a pair.
+get equal 64-bit hashes. Unequal ones of ordinary text meet with a chance of about 1 in 10^19 a
+pair; very long words can be made up so that they meet.
 """
 
 from __future__ import annotations

@@ -37,6 +37,33 @@ def test_quality_counts_repeated_lines_and_replaces_clashing_columns(spark):
     assert clean_documents(docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_other_scripts_and_marked_up_prose_are_kept(spark):
+    # Made-up words in three scripts, each text one long line that ends in its script's own full stop.
+    scripts = [" ".join(f"{word}{i}" for i in range(60)) + stop for word, stop in (("शब्द", "।"), ("كلمة", "؟"), ("词语", "。"))]
+    marked = f"# Heading 1\n{PROSE}\n### Parts\n* one\n> two words\n{PROSE.upper()}"
+    unstopped = " ".join(f"शब्द{i}" for i in range(60))
+    rows = clean_documents(docs(spark, [*scripts, marked, unstopped, f"{PROSE}\n# # # $ $"])).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True] * 4 + [False, True]
+    assert [r.text for r in rows[:4]] == [*scripts, marked] and rows[5].text == PROSE
+
+
+def counts_of(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+
+
+def test_quality_counts_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(["a", "b ", "é ", "词", "\n", "# ", "|", "\t", "\u00a0", "a b c\n"]) for _ in range(rng.randint(0, 200))) for _ in range(150)]
+    rows = clean_documents(docs(spark, texts)).orderBy("doc_id").collect()
+    for text, r in zip(texts, rows):
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == counts_of(text)
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+
+
 def test_chunks_join_to_the_text(spark):
     texts = ["", "\n", "a\n\nb", "\x01a\n\x02b\n\x01\n\n", "x" * 300 + "\ny\n" + "z" * 250 + "\n"]
     frame = docs(spark, texts).select("text", F.array_join(chunks_of(F.col("text")), "\n").alias("again"))
