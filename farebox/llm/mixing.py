@@ -1,7 +1,7 @@
 """Mixing sources to target weights, by weighted sampling without replacement.
 
-Every document draws a number from its id, raised to the power of one over its quality
-weight (Efraimidis and Spirakis). In the order of these draws a source's documents are
+Every document draws an exponential number from its id, divided by its quality weight
+(Efraimidis and Spirakis). In the order of these draws a source's documents are
 taken until their sizes fill what its target leaves after whole passes over the source.
 The running sums are built in three levels of draw ranges, so that no task holds more
 than a small range of one source, however large that source is.
@@ -18,24 +18,36 @@ from farebox.operators.joins import bounded_broadcast
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents in a finest range of draws, and finest ranges in a coarse one, on average.
 FINE, COARSE = 100, 300
+#: The quality weight of the documents with the most markup.
+LEAST_WEIGHT = 0.25
 
 
 def quality_weight(text: Column) -> Column:
-    """From 1 for plain prose down to 0.25 for a text with as many markup symbols as one in ten characters."""
+    """From 1 for plain prose down to ``LEAST_WEIGHT`` for a text with as many markup symbols as one in ten characters."""
     symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
-    return F.coalesce(F.greatest(F.lit(0.25), 1 - 7.5 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
+    return F.coalesce(F.greatest(F.lit(LEAST_WEIGHT), 1 - 7.5 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
 
 
 def draw_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Adds ``size`` (words; 0 for a null text) and ``draw`` (0 to 1, the smallest are taken first)."""
+    """Adds ``size`` (words; 0 for a null text) and ``draw`` (zero or more, the smallest are taken first)."""
     uniform = (F.xxhash64(F.lit(seed), "doc_id") / F.lit(2.0**64) + 0.5).cast("double")
     inside = F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), uniform))
     return docs.withColumns({
         "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "draw": 1 - F.pow(inside, 1 / quality_weight(F.col("text"))),
+        "draw": -F.ln(inside) / quality_weight(F.col("text")),
     })
 
 
+def draw_range(draw: Column, n_docs: Column) -> Column:
+    """The finest range that a draw falls into, in the order of the draws.
+
+    The ranges are even for documents of the least weight. Those of weight 1 are at most four times
+    as dense anywhere, so no range holds more than some four times the average, whatever the weights.
+    """
+    ranges = F.ceil(n_docs / FINE)
+    return F.floor((1 - F.exp(-LEAST_WEIGHT * draw)) * ranges)
+
+
 def source_targets(drawn: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """Per source its documents, ``source_size`` and ``target`` in words.
 
@@ -73,7 +85,7 @@ def plan_mix(drawn: DataFrame, **shares) -> DataFrame:
     )
     targets = stored(targets, "mix-targets")
     # Each level's ranges are summed before the next is: documents, fine ranges, coarse ranges.
-    fine = F.floor(F.col("draw") * F.ceil(F.col("n_docs") / FINE))
+    fine = draw_range(F.col("draw"), F.col("n_docs"))
     ranged = (
         drawn.select("source", "doc_id", "size", "draw").withColumnRenamed("source", "of")
         .join(bounded_broadcast(targets), F.col("of").eqNullSafe(F.col("source"))).drop("of")

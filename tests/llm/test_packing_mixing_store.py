@@ -94,6 +94,29 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_ranges_of_draws_are_even_whatever_the_quality(spark):
+    for text in ("plain words", "a|b|c|d"):
+        drawn = mixing.draw_documents(spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")))
+        sizes = drawn.groupBy(mixing.draw_range(F.col("draw"), F.lit(100_000)).alias("range")).count()
+        assert sizes.agg(F.max("count")).first()[0] <= 5 * mixing.FINE
+
+
+def test_the_mix_takes_documents_in_the_order_of_their_draws(spark):
+    rows = [(i, "ab"[i % 7 == 0], "w " * (i % 23) + "|" * (i % 5)) for i in range(2000)]
+    drawn = stored(mixing.draw_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")), "drawn")
+    taken = mixing.take_documents(drawn, mixing.plan_mix(drawn)).collect()
+    for source in "ab":
+        docs = sorted((r for r in taken if r.source == source), key=lambda r: r.draw)
+        whole, left = divmod(docs[0].target, docs[0].source_size)
+        expected, before = [], 0
+        for r in docs:
+            expected.append(int(whole) + (left > 0 and before + r.size / 2 <= left))
+            before += r.size
+        # Behind the first document that doesn't fit, a smaller one may still: all up to the last that fits are taken.
+        last = max((i for i, n in enumerate(expected) if n > whole), default=-1)
+        assert [r.copies for r in docs] == [int(whole) + (i <= last) for i in range(len(docs))]
+
+
 def test_perfect_hash_is_minimal_and_the_store_returns_every_document(spark):
     keys = np.random.default_rng(2).choice(10**9, 5000, replace=False)
     assert sorted(token_store.PerfectHash.build(keys)(keys).tolist()) == list(range(5000))
