@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from farebox.llm.token_ids import slices
-from farebox.llm.words import SLICE_BYTES, Texts, byte_set, mix, repeated
+from farebox.llm.words import Texts, byte_set, mix, repeated
 from farebox.session import ship_package
 
+#: Texts are judged in runs of about this many bytes, which need some 50 MB of arrays.
+RUN_BYTES = 1_000_000
+
 SYMBOLS = byte_set("#*$%&|<>")
 LOUD = byte_set("!?")
 STOPS = byte_set(".!?,;:\"')")
@@ -150,7 +153,7 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str =
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch.column(place), SLICE_BYTES):
+            for first, texts in slices(batch.column(place), RUN_BYTES):
                 cleaned, added = _judge(texts, rules)
                 columns = [c.slice(first, len(texts)) for c in batch.columns]
                 columns[place] = cleaned
