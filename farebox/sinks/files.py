@@ -28,6 +28,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A CSV file whose text may hold line breaks is read by one task from end to end, so no file gets more rows than this.
+MAX_CSV_FILE_ROWS = 500_000
+
 
 def timestamps_as_text(df: DataFrame) -> DataFrame:
     """Writes timestamps as ``yyyy-MM-dd HH:mm:ss`` plus only the fraction digits needed.
@@ -45,9 +48,13 @@ def timestamps_as_text(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, dst: str, mode: str = "overwrite") -> None:
-    """CSV with one header line, nulls as empty fields and RFC 4180 quoting; no index column."""
-    timestamps_as_text(df).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(dst)
+def write_csv(df: DataFrame, dst: str, mode: str = "overwrite", max_file_rows: int = MAX_CSV_FILE_ROWS) -> None:
+    """CSV with one header line per file, nulls as empty fields and RFC 4180 quoting; no index column.
+
+    A task with more than ``max_file_rows`` rows writes several files.
+    """
+    writer = timestamps_as_text(df).write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    writer.option("maxRecordsPerFile", max_file_rows).csv(dst)
 
 
 def parquet_to_csv(spark: SparkSession, src: str | Sequence[str], dst: str) -> None:

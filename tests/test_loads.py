@@ -227,6 +227,15 @@ def test_parquet_to_csv_round_trip_keeps_every_value(spark, work_dir):
     assert header == "a,ts,d,s,t"
 
 
+def test_csv_files_stay_small_however_many_rows_a_task_has(spark, work_dir):
+    df = spark.range(0, 1_200_000, 1, 1).selectExpr("id", "if(id % 400000 = 7, 'two\nlines', null) as s")
+    df.write.parquet(f"{work_dir}/in")
+    parquet_to_csv(spark, f"{work_dir}/in", f"{work_dir}/csv")
+    back = scan_csv(spark, f"{work_dir}/csv", schema=df.schema, multiline=True)
+    per_file = [r["count"] for r in back.groupBy("_metadata.file_path").count().collect()]
+    assert max(per_file) <= 500_000 and sum(per_file) == 1_200_000
+    assert back.exceptAll(df).count() == 0
+
 LOAD_SQL = {
     "curate_trips": loads.CURATED_TRIPS_SQL,
     "append_trips": loads.APPENDED_TRIPS_SQL,
