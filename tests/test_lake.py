@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farebox import jobs
 from farebox.plans import lake
 from farebox.session import new_table_name
 from farebox.sources.fetch import SourceSpec, fetch_files, month_manifest
@@ -116,6 +117,16 @@ def test_publish_external_returns_rows_right_away_and_reruns(spark, work_dir):
     assert dict(spark.table(name).dtypes)["src_year"] == "bigint"
 
 
+def test_publish_external_lands_mixed_months_by_month(spark, work_dir):
+    rest = [f"cast(id as double) as {c}" for c in jobs.YELLOW_COLUMNS if c != "src_file"]
+    trips = spark.range(0, 400, 1, 4).selectExpr(*rest, "concat('yellow_tripdata_2019-0', 1 + id % 3, '.parquet') as src_file")
+    trips.write.parquet(f"{work_dir}/yellow_trips.parquet")
+    got = jobs.publish_external(spark, work_dir, f"{work_dir}/lake", f"{new_table_name('lake_db')}.external_trips")
+    assert got.drop("src_year", "src_month").exceptAll(trips).count() == 0 and got.count() == 400
+    assert got.where("src_file != concat('yellow_tripdata_', src_year, '-0', src_month, '.parquet')").count() == 0
+    assert len(got.inputFiles()) == 3  # not one for every month and task that read the trips
+
+
 def test_ingest_new_files_loads_each_file_once(spark, work_dir):
     src, out, ck = (os.path.join(work_dir, n) for n in ("src", "out", "ck"))
     os.makedirs(src)
